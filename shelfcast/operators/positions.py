@@ -110,11 +110,31 @@ def group_quantile(df: DataFrame, keys: Sequence[str], col: str, q: float,
                          .alias(name), F.col("_n").alias("values"))
 
 
-def dense_codes(df: DataFrame, col: str, name: str) -> DataFrame:
-    """(value, code): 0-based position of each distinct present value of
-    ``col`` in ascending order; codes run without gaps."""
-    pos = ordered_positions(df.select(col).distinct(), [], col, distinct_rows=True)
-    return pos.select(col, F.col("_below").cast("int").alias(name))
+SMALL_DOMAIN_ROWS = 100_000
+
+
+def dense_codes(df: DataFrame, cols: Sequence[str], small_domain: int = SMALL_DOMAIN_ROWS
+                ) -> DataFrame:
+    """(column_name, value, code): for each column, the 0-based position of
+    each distinct present value (as text) in ascending binary order; codes
+    run without gaps.
+
+    The distinct values of all columns are found in one pass and
+    materialised. When every column has at most ``small_domain`` values
+    (checked on the materialised table), one window per column numbers
+    them; otherwise the scalable ordered positions are used.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in cols]))
+    values = materialize(df.select(pairs.alias("_p")).select("_p.*")
+                         .where(F.col("value").isNotNull()).distinct())
+    largest = values.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
+    if largest <= small_domain:
+        return values.withColumn("code", (F.row_number().over(
+            Window.partitionBy("column_name").orderBy("value")) - 1).cast("int"))
+    pos = ordered_positions(values, ["column_name"], "value", distinct_rows=True)
+    return pos.select("column_name", "value", F.col("_below").cast("int").alias("code"))
 
 
 def row_positions(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
