@@ -7,6 +7,7 @@ cluster (HDFS, object store), never a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +39,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The RDD checkpoint folder is kept in step with it so that
-    ``DataFrame.checkpoint()`` writes there too.
+    ``DataFrame.checkpoint()`` writes there too. A local-mode session
+    without the setting gets a fresh folder of its own; a cluster session
+    without it is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage")
+        # A single-machine session may use a fresh local folder of its own.
+        configured = tempfile.mkdtemp(prefix="shelfcast-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")

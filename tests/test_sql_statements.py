@@ -3,7 +3,7 @@ running that statement over the same parquet tables."""
 
 import pytest
 
-from shelfcast.plans import clean, features, repair, target
+from shelfcast.plans import clean, ensemble, features, repair, target
 
 from .conftest import data_dir
 from .helpers import assert_frames_match, duck
@@ -78,3 +78,17 @@ def test_job_matches_sql(spark, dataset, name, job, sql):
     got = job(spark, d).toPandas()
     want = duck(sql, d)
     assert_frames_match(got, want)
+
+
+ENSEMBLE_CASES = [
+    ("oof_rmse_by_model", ensemble.oof_rmse_by_model, ensemble.OOF_RMSE_BY_MODEL_SQL),
+    ("label_quantile_cap", ensemble.label_quantile_cap, ensemble.LABEL_QUANTILE_CAP_SQL),
+    ("stack_coverage_check", ensemble.stack_coverage_check, ensemble.STACK_COVERAGE_CHECK_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name,job,sql", ENSEMBLE_CASES, ids=[c[0] for c in ENSEMBLE_CASES])
+def test_ensemble_job_matches_sql(spark, dataset, name, job, sql):
+    d = data_dir(dataset)
+    assert_frames_match(job(spark, d).toPandas(), duck(sql, d))
