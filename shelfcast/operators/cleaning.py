@@ -56,12 +56,24 @@ def exact_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]
     return out
 
 
+def column_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
+    """Exact medians of many columns in one pass: the columns are exploded
+    into (column, value) pairs and one grouped quantile runs over them."""
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+        for c in cols]))
+    long = df.select(pairs.alias("_p")).select("_p.*")
+    got = {r["column_name"]: r["median"] for r in
+           group_quantile(long, ["column_name"], "value", 0.5, "median").collect()}
+    return {c: got.get(c) for c in cols}
+
+
 def impute_median(df: DataFrame, cols: Sequence[str], fit_rows: Column | None = None
                   ) -> tuple[DataFrame, dict[str, float | None]]:
     """Learn exact medians on ``fit_rows`` (all rows by default) and fill gaps
     in every row."""
     fit = df if fit_rows is None else df.where(fit_rows)
-    medians = exact_medians(fit, cols)
+    medians = exact_medians(fit, cols) if len(cols) <= 3 else column_medians(fit, cols)
     filled = df.withColumns({
         c: F.coalesce(F.col(c), F.lit(medians[c]).cast("double")) for c in cols})
     return filled, medians

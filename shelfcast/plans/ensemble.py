@@ -101,21 +101,27 @@ SELECT quantile_cont(label, 0.999) AS q_label,
 FROM o WHERE label IS NOT NULL"""
 
 
-def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_table(oof: DataFrame, preds: DataFrame, score_rows: DataFrame,
+                   models: list[str] = MODELS) -> DataFrame:
     """Final sales prediction per scoring row: 60% ridge + 40% blend on the
     log scale, back to sales and clipped to [0, cap]; NULL without a
-    complete prediction row."""
-    oof = materialize(stack(spark, data_dir))
-    weights, _ = fit_blend_weights(oof, MODELS, "label")
-    b, coefs, _ = fit_ridge(oof, MODELS, "label")
+    complete prediction row. ``oof`` carries ``label`` and the model
+    columns, ``preds`` the model columns of scoring rows."""
+    weights, _ = fit_blend_weights(oof, models, "label")
+    b, coefs, _ = fit_ridge(oof, models, "label")
     _, cap, _ = label_cap(oof)
-    preds = stack(spark, data_dir, "score_preds")
     mixed = preds.select("row_id", cap_predictions(
         final_mix(ridge_predict(b, coefs), weighted_sum(weights), RIDGE_SHARE), cap)
         .alias("Item_Outlet_Sales"))
-    score = X.clean_scoring(spark, data_dir).select("row_id", "Item_Identifier",
-                                                    "Outlet_Identifier")
-    return score.join(mixed, "row_id", "left")
+    return score_rows.select("row_id", "Item_Identifier", "Outlet_Identifier").join(
+        mixed, "row_id", "left")
+
+
+def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final forecast from the stored prediction stacks."""
+    oof = materialize(stack(spark, data_dir))
+    return forecast_table(oof, stack(spark, data_dir, "score_preds"),
+                          X.clean_scoring(spark, data_dir))
 
 
 def final_forecast_file(spark: SparkSession, data_dir: str, path: str | None = None

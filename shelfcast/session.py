@@ -63,6 +63,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/shelfcast/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def ship_by_value(module) -> None:
+    """Send ``module``'s functions to Python workers by value, so executors
+    need not have the package installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and cut its lineage.
 

@@ -13,6 +13,7 @@ costs no more than a small one).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -22,10 +23,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..session import ship_by_value
 from ..sources.extracts import nan_to_null
 from ..sources.schemas import TRAIN_SCHEMA
 
 
+ship_by_value(sys.modules[__name__])
+
+
 def _change_schema(groups: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(g, T.StringType()) for g in groups]
                         + [T.StructField("d_rows", T.LongType()),
