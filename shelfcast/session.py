@@ -71,11 +71,16 @@ def ship_by_value(module) -> None:
     cloudpickle.register_pickle_by_value(module)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
-
-    Used before a table is read by several later stages, so that a lost
-    executor recomputes from the checkpoint rather than from the sources.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a parquet table in a fresh folder under the shared
+    folder and read it back, cutting its lineage.
+
+    Used before a table is read by several later stages: a lost executor
+    then recomputes from the written table rather than from the sources,
+    and later scans of it get column pruning, filter pushdown and real size
+    statistics.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
