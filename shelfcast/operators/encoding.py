@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .lookup import attach
+from .lookup import DEFAULT_MAX_BROADCAST_ROWS, attach
 from .positions import dense_codes
 
 FOLD_BUCKETS = 1 << 16
@@ -37,11 +37,13 @@ def assign_folds(df: DataFrame, k: int = 5, seed: int = 42, key: str = "row_id",
     h = fold_hash(seed, key)
     hashed = df.withColumns({"_h": h, "_b": F.pmod(h, F.lit(FOLD_BUCKETS))})
     counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_bn"))
+    # At most FOLD_BUCKETS rows by construction: one running sum in one task
+    # and a broadcast are safe at any data size.
     offsets = counts.select(
         "_b", F.coalesce(F.sum("_bn").over(Window.orderBy("_b").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     in_bucket = Window.partitionBy("_b").orderBy("_h", key)
-    ranked = attach(hashed, offsets, ["_b"])
+    ranked = attach(hashed, offsets, ["_b"], small=True)
     pos = F.col("_off") + F.row_number().over(in_bucket) - 1
     return ranked.withColumn(name, F.pmod(pos, F.lit(k)).cast("int")).drop("_h", "_b", "_off")
 
@@ -94,13 +96,15 @@ def target_encode(rows: DataFrame, keys: Mapping[str, Column], target: str, prio
         _smooth(F.col("_tot_s") - F.col("_s"), F.col("_tot_n") - F.col("_n"), prior, m).alias("_te"))
     every_fold = totals.select("_enc", "_val", F.lit(ALL_TRAINING).alias("_fk"),
                                _smooth(F.col("_tot_s"), F.col("_tot_n"), prior, m).alias("_te"))
-    table = materialize(other_folds.unionByName(every_fold))
+    table = materialize(other_folds.unionByName(every_fold), "encodings")
+    sizes = {r["_enc"]: r["count"] for r in table.groupBy("_enc").count().collect()}
     out = keyed.withColumn("_fk", F.when(F.col(flag), F.col(fold)).otherwise(
         F.lit(ALL_TRAINING)))
     for n in names:
         lookup = table.where(F.col("_enc") == n).select(
             F.col("_val").alias(f"_k_{n}"), "_fk", F.col("_te").alias(f"{n}{suffix}"))
-        out = attach(out, lookup, [f"_k_{n}", "_fk"])
+        small = sizes.get(n, 0) <= DEFAULT_MAX_BROADCAST_ROWS
+        out = attach(out, lookup, [f"_k_{n}", "_fk"], small=small)
         out = out.withColumn(f"{n}{suffix}", F.coalesce(F.col(f"{n}{suffix}"), F.lit(prior)))
     return out.drop("_fk", *[f"_k_{n}" for n in names])
 

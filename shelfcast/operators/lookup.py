@@ -57,15 +57,20 @@ def checked_broadcast(table: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_RO
 
 
 def attach(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left",
-           null_safe: bool = False, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
-           ) -> DataFrame:
+           null_safe: bool = False, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+           small: bool | None = None) -> DataFrame:
     """Join a lookup table keyed by ``on`` to ``df``; row counts never grow
     when ``table`` has one row per key.
 
     With ``null_safe`` a NULL key matches a NULL key, otherwise it matches
-    nothing (and a left join leaves the lookup columns NULL).
+    nothing (and a left join leaves the lookup columns NULL). When the
+    caller already knows the table's size class (``small``), the table is
+    used as given - it must then be materialised or cheap to recompute.
     """
-    table, _ = checked_broadcast(table, max_broadcast_rows)
+    if small is None:
+        table, _ = checked_broadcast(table, max_broadcast_rows)
+    elif small:
+        table = F.broadcast(table)
     on = list(on)
     if not null_safe:
         return df.join(table, on, how)

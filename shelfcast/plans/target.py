@@ -174,12 +174,16 @@ SELECT Item_Type, count(*) AS n, avg(Item_Outlet_Sales) AS mean_sales,
 FROM train_rows, _p WHERE Item_Type IS NOT NULL GROUP BY Item_Type"""
 
 
+def with_training_folds(rows: DataFrame) -> DataFrame:
+    """Training rows with their fold (seed 42, k = 5), scoring rows with NULL."""
+    train = training_folds(rows.where("is_train"))
+    score = rows.where(~F.col("is_train")).withColumn("fold", F.lit(None).cast("int"))
+    return train.unionByName(score)
+
+
 def encoded_rows(rows: DataFrame, keys: dict, prior: float) -> DataFrame:
-    """Rows with training folds (seed 42, k = 5) and the named encodings."""
-    train = rows.where("is_train")
-    folds = training_folds(train.select("row_id"))
-    with_folds = attach(rows, folds, ["row_id"])
-    return target_encode(with_folds, keys, R.SALES, prior, R.SMOOTHING)
+    """Rows with training folds and the named encodings."""
+    return target_encode(with_training_folds(rows), keys, R.SALES, prior, R.SMOOTHING)
 
 
 def _single_keys() -> dict:
