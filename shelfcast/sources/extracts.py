@@ -2,14 +2,17 @@
 
 Deliveries arrive more than once: exact repeats, and corrections of a
 ``row_id`` with a later ``loaded_at``. A clean table keeps one row per
-``row_id``: its latest delivery. The latest delivery is taken with a
-``max_by`` aggregate keyed by ``row_id``, which combines map-side and needs
-no sort; row ids are near unique, so the shuffle is balanced.
+``row_id``: its latest delivery, the first row of its row_id ordered by
+``loaded_at`` descending. Written as a window with ``row_number() = 1``,
+Catalyst prunes the columns a job does not use (a job that needs three
+columns reads three, plus the key, time and sales) and applies the limit
+per row_id before the shuffle. Row ids are near unique, so the shuffle is
+balanced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,10 +53,9 @@ def latest_delivery(df: DataFrame, key: str = KEY, order: str = LOADED_AT) -> Da
     Deliveries that tie on (key, order) are copies, so any one of them is the
     answer.
     """
-    others = [c for c in df.columns if c != key]
-    return (df.groupBy(key)
-            .agg(F.max_by(F.struct(*others), F.col(order)).alias("_latest"))
-            .select(key, "_latest.*"))
+    newest = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return (df.withColumn("_rank", F.row_number().over(newest))
+            .where(F.col("_rank") == 1).drop("_rank"))
 
 
 def valid_sales(col: str = TARGET) -> Column:
@@ -84,7 +86,7 @@ def quarantined_training(latest: DataFrame) -> DataFrame:
 
 def clean_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring rows: one per row_id (repeated deliveries are identical)."""
-    return nan_to_null(read_table(spark, data_dir, "outlet_score")).dropDuplicates([KEY])
+    return latest_delivery(nan_to_null(read_table(spark, data_dir, "outlet_score")))
 
 
 def stack_rows(train: DataFrame, score: DataFrame, target: str = TARGET) -> DataFrame:

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import functions as F
 
 from shelfcast.ensemble.stacking import simplex_least_squares
 from shelfcast.models.boosting import best_round, early_stopped_fit, gbt_binned

@@ -5,7 +5,6 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfcast.sources.schemas import SCORE_SCHEMA, TRAIN_SCHEMA
 from shelfcast.streaming import ingest, running_totals, scoring
