@@ -27,9 +27,12 @@ def best_round(errors, patience: int) -> int:
     return best_i + 1
 
 
-def gbt(seed: int, rounds: int, **params) -> GBTRegressor:
+def gbt(seed: int, rounds: int, memory_mb: int = 256, **params) -> GBTRegressor:
+    """MLlib boosted trees on (features, label). ``memory_mb`` bounds the
+    split statistics of one tree-growing pass (lower values grow fewer
+    nodes per pass)."""
     return GBTRegressor(featuresCol="features", labelCol="label", maxIter=rounds, seed=seed,
-                        lossType="squared", **params)
+                        lossType="squared", maxMemoryInMB=memory_mb, **params)
 
 
 def early_stopped_fit(make, max_rounds: int, patience: int):
@@ -45,26 +48,27 @@ def early_stopped_fit(make, max_rounds: int, patience: int):
     return fit_fold
 
 
-def gbt_tuned(params: dict):
+def gbt_tuned(params: dict, memory_mb: int = 256):
     """Boosted trees with tuned parameters."""
     def make(seed: int, rounds: int) -> GBTRegressor:
-        return gbt(seed, rounds, stepSize=params["stepSize"], maxDepth=int(params["maxDepth"]),
+        return gbt(seed, rounds, memory_mb, stepSize=params["stepSize"],
+                   maxDepth=int(params["maxDepth"]),
                    minInstancesPerNode=int(params["minInstancesPerNode"]),
                    featureSubsetStrategy=f"{params['featureSubsetFraction']:.4f}",
                    subsamplingRate=params["subsamplingRate"])
     return make
 
 
-def gbt_subsampled(seed: int, rounds: int) -> GBTRegressor:
+def gbt_subsampled(seed: int, rounds: int, memory_mb: int = 256) -> GBTRegressor:
     """Slow-learning depth-5 boosting with row sampling (0.75) and column
     sampling per split (0.7 x 0.7)."""
-    return gbt(seed, rounds, stepSize=0.007, maxDepth=5, minInstancesPerNode=5,
+    return gbt(seed, rounds, memory_mb, stepSize=0.007, maxDepth=5, minInstancesPerNode=5,
                subsamplingRate=0.75, featureSubsetStrategy="0.49")
 
 
-def gbt_binned(seed: int, rounds: int) -> GBTRegressor:
+def gbt_binned(seed: int, rounds: int, memory_mb: int = 256) -> GBTRegressor:
     """Depth-6 boosting on 128 split borders per feature."""
-    return gbt(seed, rounds, stepSize=0.02, maxDepth=6, minInstancesPerNode=5, maxBins=129)
+    return gbt(seed, rounds, memory_mb, stepSize=0.02, maxDepth=6, minInstancesPerNode=5, maxBins=129)
 
 
 def random_forest(preset: Preset):
@@ -74,5 +78,5 @@ def random_forest(preset: Preset):
         return RandomForestRegressor(
             featuresCol="features", labelCol="label", numTrees=preset.forest_trees,
             featureSubsetStrategy="0.6", minInstancesPerNode=5, bootstrap=False,
-            maxDepth=preset.forest_depth, seed=seed)
+            maxDepth=preset.forest_depth, maxMemoryInMB=preset.tree_memory_mb, seed=seed)
     return make

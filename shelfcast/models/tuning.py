@@ -48,7 +48,7 @@ def tune(data: DataFrame, preset: Preset, seed: int = 42) -> tuple[DataFrame, di
         i, f = job
         train = folded.where(F.col("fold") != f)
         valid = folded.where(F.col("fold") == f)
-        model = gbt_tuned(trials[i])(seed, preset.tune_rounds).fit(train)
+        model = gbt_tuned(trials[i], preset.tree_memory_mb)(seed, preset.tune_rounds).fit(train)
         curve = model.evaluateEachIteration(valid, "squared")
         keep = best_round(curve, preset.tune_patience)
         return i, f, keep, float(np.sqrt(curve[keep - 1]))

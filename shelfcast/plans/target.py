@@ -62,7 +62,8 @@ def outlet_stats(train: DataFrame) -> DataFrame:
         "training_rows": F.count(F.lit(1))})
     median = group_quantile(train, [R.OUTLET], R.SALES, 0.5, "Outlet_Sales_Median").drop(
         "values")
-    return attach(basic, median, [R.OUTLET])
+    # Both sides have one row per outlet; the result is staged by its user.
+    return basic.join(median, [R.OUTLET], "left")
 
 
 def item_stats(train: DataFrame) -> DataFrame:
