@@ -13,14 +13,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are designed for: adaptive execution re-plans
-# joins from runtime sizes and splits skewed join partitions.
+# joins from runtime sizes, splits skewed join partitions and merges small
+# shuffle partitions toward the advisory size; scans split files at 256 MB.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
