@@ -217,9 +217,13 @@ def outlet_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlets whose repeated attributes disagree across rows, with the number
     of distinct values (NULL counted as one) of each attribute."""
     rows = X.all_rows(spark, data_dir)
+    attrs = list(OUTLET_ATTRIBUTES.values())
+    # Distinct attribute combinations per outlet first (a handful per outlet,
+    # combined map-side), then distinct values per attribute over those.
+    combos = rows.groupBy("Outlet_Identifier", *attrs).agg(F.count(F.lit(1)).alias("_n"))
     aggs = [(F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).cast("int").alias(n)
             for n, c in OUTLET_ATTRIBUTES.items()]
-    stats = rows.groupBy("Outlet_Identifier").agg(*aggs, F.count(F.lit(1)).alias("rows"))
+    stats = combos.groupBy("Outlet_Identifier").agg(*aggs, F.sum("_n").alias("rows"))
     conflict = None
     for n in OUTLET_ATTRIBUTES:
         conflict = (F.col(n) > 1) if conflict is None else conflict | (F.col(n) > 1)

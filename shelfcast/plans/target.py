@@ -351,8 +351,9 @@ def unseen_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = R.rows(spark, data_dir)
     train_items = rows.where("is_train").select(R.ITEM).distinct()
     score = rows.where(~F.col("is_train"))
-    per_item = score.groupBy(R.ITEM).agg(F.count(F.lit(1)).alias("scoring_rows"),
-                                         F.count_distinct(R.OUTLET).alias("outlets"))
+    pairs = score.groupBy(R.ITEM, R.OUTLET).agg(F.count(F.lit(1)).alias("_n"))
+    per_item = pairs.groupBy(R.ITEM).agg(F.sum("_n").alias("scoring_rows"),
+                                         F.count(R.OUTLET).alias("outlets"))
     return per_item.join(train_items, [R.ITEM], "left_anti")
 
 
