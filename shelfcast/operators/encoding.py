@@ -8,9 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
-from .lookup import DEFAULT_MAX_BROADCAST_ROWS, attach
-from .positions import dense_codes
+from ..session import materialize, materialize_measured
+from .lookup import DEFAULT_MAX_BROADCAST_BYTES, DEFAULT_MAX_BROADCAST_ROWS, attach
+from .positions import measured_dense_codes
 
 FOLD_BUCKETS = 1 << 16
 
@@ -67,7 +67,7 @@ def _smooth(total: Column, count: Column, prior: float, m: float) -> Column:
 
 def target_encode(rows: DataFrame, keys: Mapping[str, Column], target: str, prior: float,
                   m: float = 20, fold: str = "fold", flag: str = "is_train",
-                  suffix: str = "_TE") -> DataFrame:
+                  suffix: str = "_TE", fit: DataFrame | None = None) -> DataFrame:
     """Add ``<name><suffix>`` for each named key expression.
 
     Training rows (``flag`` true) are encoded from training rows of the
@@ -79,12 +79,17 @@ def target_encode(rows: DataFrame, keys: Mapping[str, Column], target: str, prio
     exploded (key name, value) pair per row; a row's own fold is removed by
     subtraction, ``(S - s) / (N - n)``, so there is no loop over folds. Each
     key's lookup table is then joined on (value, fold) with a size check.
+    The sums are taken over the training rows of ``fit`` when given (the
+    same rows, key columns, folds and target as ``rows``, from an earlier
+    staged table).
     """
     names = list(keys)
-    keyed = rows.withColumns({f"_k_{n}": keys[n].cast("string") for n in names})
+    key_columns = {f"_k_{n}": keys[n].cast("string") for n in names}
+    keyed = rows.withColumns(key_columns)
+    learn = keyed if fit is None else fit.withColumns(key_columns)
     pairs = F.explode(F.array(*[
         F.struct(F.lit(n).alias("_enc"), F.col(f"_k_{n}").alias("_val")) for n in names]))
-    train = keyed.where(F.col(flag)).select(pairs.alias("_p"), fold, target)
+    train = learn.where(F.col(flag)).select(pairs.alias("_p"), fold, target)
     by_fold = (train.select("_p.*", fold, target).where(F.col("_val").isNotNull())
                .groupBy("_enc", "_val", fold)
                .agg(F.sum(target).alias("_s"), F.count(F.lit(1)).alias("_n")))
@@ -96,29 +101,36 @@ def target_encode(rows: DataFrame, keys: Mapping[str, Column], target: str, prio
         _smooth(F.col("_tot_s") - F.col("_s"), F.col("_tot_n") - F.col("_n"), prior, m).alias("_te"))
     every_fold = totals.select("_enc", "_val", F.lit(ALL_TRAINING).alias("_fk"),
                                _smooth(F.col("_tot_s"), F.col("_tot_n"), prior, m).alias("_te"))
-    table = materialize(other_folds.unionByName(every_fold), "encodings")
-    sizes = {r["_enc"]: r["count"] for r in table.groupBy("_enc").count().collect()}
+    table, size = materialize_measured(other_folds.unionByName(every_fold), "encodings",
+                                       parts=("_enc", names))
     out = keyed.withColumn("_fk", F.when(F.col(flag), F.col(fold)).otherwise(
         F.lit(ALL_TRAINING)))
     for n in names:
         lookup = table.where(F.col("_enc") == n).select(
             F.col("_val").alias(f"_k_{n}"), "_fk", F.col("_te").alias(f"{n}{suffix}"))
-        small = sizes.get(n, 0) <= DEFAULT_MAX_BROADCAST_ROWS
+        small = size[n].fits(DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_MAX_BROADCAST_BYTES)
         out = attach(out, lookup, [f"_k_{n}", "_fk"], small=small)
         out = out.withColumn(f"{n}{suffix}", F.coalesce(F.col(f"{n}{suffix}"), F.lit(prior)))
     return out.drop("_fk", *[f"_k_{n}" for n in names])
 
 
-def label_encode(df: DataFrame, cols: Sequence[str], missing: str = "nan") -> DataFrame:
+def label_encode(df: DataFrame, cols: Sequence[str], missing: str = "nan",
+                 fit: DataFrame | None = None) -> DataFrame:
     """Replace each column by its code: the 0-based position of the value
     among the column's distinct values in binary string order, a missing
-    value taking the label ``missing``."""
-    out = df.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit(missing)) for c in cols})
-    codes = dense_codes(out, cols)
+    value taking the label ``missing``. The distinct values come from
+    ``fit`` when given (the same rows and columns, from an earlier staged
+    table)."""
+    labels = {c: F.coalesce(F.col(c).cast("string"), F.lit(missing)) for c in cols}
+    out = df.withColumns(labels)
+    codes, size = measured_dense_codes(out if fit is None else fit.withColumns(labels), cols)
     for c in cols:
         lookup = codes.where(F.col("column_name") == c).select(
             F.col("value").alias(c), F.col("code").alias("_code"))
-        out = attach(out, lookup, [c]).withColumn(c, F.col("_code")).drop("_code")
+        # The lookup has the measured rows of the column's values and no
+        # wider rows (the code replaces the column name).
+        small = size[c].fits(DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_MAX_BROADCAST_BYTES)
+        out = attach(out, lookup, [c], small=small).withColumn(c, F.col("_code")).drop("_code")
     return out
 
 

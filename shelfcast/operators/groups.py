@@ -24,9 +24,15 @@ def group_stats(df: DataFrame, keys: Sequence[str], stats: Mapping[str, Column])
 
 
 def with_group_stats(df: DataFrame, keys: Sequence[str], stats: Mapping[str, Column],
-                     **attach_args) -> DataFrame:
-    """Every row with the aggregates of its key (NULL for a NULL key)."""
-    table = group_stats(df.where(_keys_present(keys)), keys, stats)
+                     fit: DataFrame | None = None, **attach_args) -> DataFrame:
+    """Every row with the aggregates of its key (NULL for a NULL key).
+
+    The aggregates are taken over ``fit`` when given - the same rows as
+    ``df`` from an earlier, staged table, so the statistic does not
+    recompute the joins ``df`` has gathered since - and over ``df``
+    otherwise."""
+    source = df if fit is None else fit
+    table = group_stats(source.where(_keys_present(keys)), keys, stats)
     return attach(df, table, keys, **attach_args)
 
 

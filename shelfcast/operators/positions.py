@@ -16,7 +16,9 @@ run on one core. Instead:
 
 The slice table is materialised in the shared checkpoint folder before it
 is read twice, so both readers see the same slicing even after a lost
-executor.
+executor. Its row count and bytes are measured while it is written; the
+per-slice offsets and the per-value result have no more rows and no wider
+rows than it, so one measurement decides whether they are broadcast.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
-from .lookup import attach
+from ..session import TableSize, materialize, materialize_measured
+from .lookup import attach, broadcastable
 
 
 def _present(cols: Sequence[str]) -> Column:
@@ -47,14 +49,23 @@ def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str] |
 
     Keys may be NULL; a NULL key is a group of its own.
     """
+    return _measured_positions(df, keys, order, distinct_rows, slices)[0]
+
+
+def _measured_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
+                        distinct_rows: bool = False, slices: int | None = None
+                        ) -> tuple[DataFrame, TableSize]:
+    """:func:`ordered_positions` and the measured size of the slice table,
+    which bounds the rows and row bytes of the result."""
     keys = list(keys)
     order = [order] if isinstance(order, str) else list(order)
     spark = df.sparkSession
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     grouped = df.where(_present(order)).groupBy(*keys, *order)
     counts = grouped.agg((F.lit(1) if distinct_rows else F.count(F.lit(1))).alias("_c"))
-    sliced = materialize(counts.repartitionByRange(slices, *keys, *order)
-                         .withColumn("_slice", F.spark_partition_id()))
+    sliced, size = materialize_measured(counts.repartitionByRange(slices, *keys, *order)
+                                        .withColumn("_slice", F.spark_partition_id()),
+                                        "slices")
 
     running = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -69,21 +80,29 @@ def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str] |
         F.coalesce(F.sum("_slice_rows").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_slice_rows").over(whole).alias("_n"))
 
-    joined = attach(local, offsets, ["_slice", *keys], how="inner", null_safe=True)
-    return joined.select(*keys, *order, "_c",
-                         (F.col("_offset") + F.col("_below_local")).alias("_below"),
-                         F.col("_n").cast("long").alias("_n"))
+    # (slice, group) pairs are at most the slice table's rows; beyond the
+    # limit the offsets are staged and checked on their own.
+    small = True if broadcastable(size) else None
+    joined = attach(local, offsets, ["_slice", *keys], how="inner", null_safe=True,
+                    small=small)
+    out = joined.select(*keys, *order, "_c",
+                        (F.col("_offset") + F.col("_below_local")).alias("_below"),
+                        F.col("_n").cast("long").alias("_n"))
+    return out, size
 
 
-def percentile_rank(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
+def percentile_rank(df: DataFrame, keys: Sequence[str], col: str, name: str,
+                    fit: DataFrame | None = None) -> DataFrame:
     """Add ``name``: the average-tie rank of ``col`` within its group divided
     by the group's present values. 10, 20, 20, 30 give .25, .625, .625, 1;
-    a NULL value gives NULL and is not counted.
+    a NULL value gives NULL and is not counted. Ranks are counted over
+    ``fit`` when given (the same rows, from an earlier staged table).
     """
-    pos = ordered_positions(df, keys, col)
+    pos, size = _measured_positions(df if fit is None else fit, keys, col)
     table = pos.select(*keys, col, ((F.col("_below") + (F.col("_c") + 1) / 2.0)
                                     / F.col("_n")).alias(name))
-    return attach(df, table, [*keys, col], null_safe=False)
+    # One row per distinct (group, value), as in the measured slice table.
+    return attach(df, table, [*keys, col], null_safe=False, small=broadcastable(size))
 
 
 def _in_slot(k: Column) -> Column:
@@ -121,20 +140,30 @@ def dense_codes(df: DataFrame, cols: Sequence[str], small_domain: int = SMALL_DO
 
     The distinct values of all columns are found in one pass and
     materialised. When every column has at most ``small_domain`` values
-    (checked on the materialised table), one window per column numbers
+    (counted while the values are written), one window per column numbers
     them; otherwise the scalable ordered positions are used.
     """
+    return measured_dense_codes(df, cols, small_domain)[0]
+
+
+def measured_dense_codes(df: DataFrame, cols: Sequence[str],
+                         small_domain: int = SMALL_DOMAIN_ROWS
+                         ) -> tuple[DataFrame, dict[str, TableSize]]:
+    """:func:`dense_codes` and the measured size of each column's distinct
+    values."""
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in cols]))
-    values = materialize(df.select(pairs.alias("_p")).select("_p.*")
-                         .where(F.col("value").isNotNull()).distinct())
-    largest = values.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
+    distinct = (df.select(pairs.alias("_p")).select("_p.*")
+                .where(F.col("value").isNotNull()).distinct())
+    values, size = materialize_measured(distinct, "values", parts=("column_name", list(cols)))
+    largest = max([size[c].rows for c in cols], default=0)
     if largest <= small_domain:
-        return values.withColumn("code", (F.row_number().over(
+        codes = values.withColumn("code", (F.row_number().over(
             Window.partitionBy("column_name").orderBy("value")) - 1).cast("int"))
+        return codes, size
     pos = ordered_positions(values, ["column_name"], "value", distinct_rows=True)
-    return pos.select("column_name", "value", F.col("_below").cast("int").alias("code"))
+    return pos.select("column_name", "value", F.col("_below").cast("int").alias("code")), size
 
 
 def row_positions(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:

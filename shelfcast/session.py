@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Session settings the jobs are designed for: adaptive execution re-plans
 # joins from runtime sizes, splits skewed join partitions and merges small
@@ -87,4 +90,72 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = run_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@dataclass(frozen=True)
+class TableSize:
+    """Rows of a staged table and the bytes its rows take in Spark's binary
+    row format (what a broadcast hash relation holds)."""
+
+    rows: int
+    bytes: int
+
+    def fits(self, max_rows: int, max_bytes: int) -> bool:
+        return self.rows <= max_rows and self.bytes <= max_bytes
+
+
+def _var_bytes(dtype: T.DataType) -> int | None:
+    """None for a type whose length is measured per value; an estimate of
+    the variable part for nested types."""
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return None
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return 128
+    return 0
+
+
+def row_bytes(schema: T.StructType) -> Column:
+    """Bytes of one row in the binary row format: a null bitmap word per 64
+    fields, one 8-byte slot per field, and the value bytes of strings and
+    binaries rounded up to whole words."""
+    fields = schema.fields
+    fixed = 8 * ((len(fields) + 63) // 64) + 8 * len(fields)
+    total = F.lit(fixed + sum(_var_bytes(f.dataType) or 0 for f in fields)).cast("long")
+    for f in fields:
+        if _var_bytes(f.dataType) is None:
+            length = F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0))
+            total = total + F.ceil(length / 8).cast("long") * 8
+    return total
+
+
+def materialize_measured(df: DataFrame, name: str = "stage",
+                         parts: tuple[str, list[str]] | None = None
+                         ) -> tuple[DataFrame, TableSize | dict[str, TableSize]]:
+    """:func:`materialize` that also returns the table's exact row count and
+    row bytes, collected while the table is written: no second pass over
+    it.
+
+    With ``parts = (column, values)`` the size of each part of the table
+    (rows where ``column`` equals a value) is returned instead, as a dict.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    seen = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+    width = row_bytes(df.schema)
+    metrics = [F.count(F.lit(1)).alias("_rows"),
+               F.coalesce(F.sum(width), F.lit(0)).alias("_bytes")]
+    if parts:
+        column, values = parts
+        for i, v in enumerate(values):
+            hit = F.col(column) == F.lit(v)
+            metrics += [F.count_if(hit).alias(f"_rows_{i}"),
+                        F.coalesce(F.sum(F.when(hit, width)), F.lit(0)).alias(f"_bytes_{i}")]
+    df.observe(seen, *metrics).write.parquet(path)
+    got = seen.get
+    if parts:
+        size = {v: TableSize(int(got[f"_rows_{i}"]), int(got[f"_bytes_{i}"]))
+                for i, v in enumerate(parts[1])}
+    else:
+        size = TableSize(int(got["_rows"]), int(got["_bytes"]))
+    return spark.read.schema(df.schema).parquet(path), size
