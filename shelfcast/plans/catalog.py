@@ -14,6 +14,7 @@ JOBS = {
     "fat_label_audit": clean.fat_label_audit,
     "outlet_attribute_conflicts": clean.outlet_attribute_conflicts,
     "rows_missing_item_weight": clean.rows_missing_item_weight,
+    "outlet_weekly_sales": clean.outlet_weekly_sales,
     "item_mean_weight": repair.item_mean_weight,
     "item_weight_imputation": repair.item_weight_imputation,
     "visibility_imputation": repair.visibility_imputation,

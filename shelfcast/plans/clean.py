@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalars import FAT_LABELS, map_values
@@ -257,3 +257,42 @@ def rows_missing_item_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 ROWS_MISSING_ITEM_WEIGHT_SQL = CLEAN_ROWS_CTE + """
 SELECT row_id, is_train, Item_Identifier, Outlet_Identifier
 FROM all_rows WHERE Item_Weight IS NULL"""
+
+
+def outlet_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean training rows per outlet and delivery week (Monday-start weeks
+    of ``loaded_at``, UTC): rows, total and mean sales, the first and last
+    delivery time, and the weeks since the outlet's previous week with
+    deliveries (NULL for its first week). A gap above 1 shows a week in
+    which the outlet delivered nothing; late loads show as rows counted in a
+    later week.
+
+    The (outlet, week) aggregate combines map-side, so the hot outlet is
+    reduced before the shuffle; the gap window then runs over that small
+    table, one row per outlet and week.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("loaded_at"))).alias("week_start")
+    weekly = X.clean_training(spark, data_dir).groupBy("Outlet_Identifier", week).agg(
+        F.count(F.lit(1)).alias("training_rows"),
+        F.sum(TARGET).alias("total_sales"),
+        F.avg(TARGET).alias("mean_sales"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"))
+    previous = F.lag("week_start").over(
+        Window.partitionBy("Outlet_Identifier").orderBy("week_start"))
+    return weekly.withColumn("weeks_since_previous",
+                             (F.datediff("week_start", previous) / 7).cast("int"))
+
+
+OUTLET_WEEKLY_SALES_SQL = CLEAN_ROWS_CTE + """
+, weekly AS (
+  SELECT Outlet_Identifier, CAST(date_trunc('week', loaded_at) AS DATE) AS week_start,
+         count(*) AS training_rows, sum(Item_Outlet_Sales) AS total_sales,
+         avg(Item_Outlet_Sales) AS mean_sales, min(loaded_at) AS first_loaded_at,
+         max(loaded_at) AS last_loaded_at
+  FROM train_rows GROUP BY 1, 2
+)
+SELECT *, CAST(date_diff('day', lag(week_start) OVER (PARTITION BY Outlet_Identifier
+                                                      ORDER BY week_start), week_start) // 7
+               AS INTEGER) AS weeks_since_previous
+FROM weekly"""

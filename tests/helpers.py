@@ -1,5 +1,6 @@
 """Test helpers: DuckDB over the same parquet tables, and frame comparison."""
 
+import datetime
 import math
 import os
 
@@ -26,6 +27,9 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if type(v) is datetime.date:
+        # Dates compare as midnight timestamps, the form DuckDB returns them in.
+        return pd.Timestamp(v)
     try:
         if pd.isna(v):
             return None

@@ -23,6 +23,7 @@ CASES = [
      clean.OUTLET_ATTRIBUTE_CONFLICTS_SQL),
     ("rows_missing_item_weight", clean.rows_missing_item_weight,
      clean.ROWS_MISSING_ITEM_WEIGHT_SQL),
+    ("outlet_weekly_sales", clean.outlet_weekly_sales, clean.OUTLET_WEEKLY_SALES_SQL),
     ("item_mean_weight", repair.item_mean_weight, repair.ITEM_MEAN_WEIGHT_SQL),
     ("item_weight_imputation", repair.item_weight_imputation,
      repair.ITEM_WEIGHT_IMPUTATION_SQL),
