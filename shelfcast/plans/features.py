@@ -303,9 +303,8 @@ def interactions(df: DataFrame) -> DataFrame:
 def interaction_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products of price, visibility, weight, outlet age, label codes and
     outlet mean sales."""
-    rows = R.rows(spark, data_dir, keep=True)
+    rows, prior = R.rows_with_prior(spark, data_dir)
     train = rows.where("is_train")
-    prior, _ = R.mean_sales(train)
     rows = rows.withColumn("Item_Fat_Content", recode_fat()).withColumns(outlet_age_columns())
     rows = R.repaired(rows)
     rows = with_target_stats(rows, train, prior)

@@ -6,7 +6,9 @@ they call are generic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.scalars import prefix
@@ -34,6 +36,16 @@ def rows(spark: SparkSession, data_dir: str, keep: bool = False) -> DataFrame:
     return materialize(out) if keep else out
 
 
+def rows_with_prior(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
+    """The materialised clean rows and the mean training sales (the prior
+    of every encoding), the mean taken while the rows are written."""
+    out = X.all_rows(spark, data_dir).withColumn("Item_Category", prefix(ITEM, 2))
+    seen = Observation(f"prior-{uuid.uuid4().hex[:8]}")
+    staged = materialize(out.observe(seen, F.avg(F.when(F.col("is_train"), F.col(SALES)))
+                                     .alias("prior")))
+    return staged, seen.get["prior"]
+
+
 def training(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.clean_training(spark, data_dir).withColumn("Item_Category", prefix(ITEM, 2))
 

@@ -107,9 +107,8 @@ def with_target_stats(rows: DataFrame, train: DataFrame, prior: float) -> DataFr
 
 def target_stats_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with its outlet's and item's training sales statistics."""
-    rows = R.rows(spark, data_dir, keep=True)
+    rows, prior = R.rows_with_prior(spark, data_dir)
     train = rows.where("is_train")
-    prior, _ = R.mean_sales(train)
     return with_target_stats(rows, train, prior).select("row_id", "is_train", *STAT_COLUMNS)
 
 
@@ -202,8 +201,7 @@ def oof_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring rows encoded from all training rows on six keys."""
-    rows = R.rows(spark, data_dir, keep=True)
-    prior, _ = R.mean_sales(rows.where("is_train"))
+    rows, prior = R.rows_with_prior(spark, data_dir)
     # Scoring rows read the all-folds totals, so any fold serves training rows.
     rows = rows.withColumn("fold", F.when(F.col("is_train"), F.lit(0)))
     out = target_encode(rows, _single_keys(), R.SALES, prior, R.SMOOTHING)
@@ -273,8 +271,8 @@ def pair_key_columns(df: DataFrame) -> DataFrame:
 def cross_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six pair keys encoded: other folds for training rows, all training
     rows for scoring rows."""
-    rows = pair_key_columns(R.rows(spark, data_dir, keep=True))
-    prior, _ = R.mean_sales(rows.where("is_train"))
+    rows, prior = R.rows_with_prior(spark, data_dir)
+    rows = pair_key_columns(rows)
     keys = {pair_name(a, b): F.col(label) for a, b, label in PAIR_KEYS}
     out = encoded_rows(rows, keys, prior)
     return out.select("row_id", "is_train", "fold", *[f"{k}_TE" for k in keys])
@@ -367,9 +365,8 @@ GROUP BY Item_Identifier"""
 def category_outlet_type_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring row's sales predicted as the smoothed mean training sales
     of its item category in its type of outlet (the mean for unseen pairs)."""
-    rows = R.rows(spark, data_dir, keep=True)
+    rows, prior = R.rows_with_prior(spark, data_dir)
     train = rows.where("is_train")
-    prior, _ = R.mean_sales(train)
     keys = ["Item_Category", "Outlet_Type"]
     table = smoothed_means(train, keys, R.SALES, prior, R.SMOOTHING).select(
         *keys, F.col("smoothed").alias("_pred"))
