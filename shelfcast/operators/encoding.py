@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize, materialize_measured
+from ..session import TableSize, materialize, row_bytes
 from .lookup import DEFAULT_MAX_BROADCAST_BYTES, DEFAULT_MAX_BROADCAST_ROWS, attach
 from .positions import measured_dense_codes
 
@@ -101,14 +101,17 @@ def target_encode(rows: DataFrame, keys: Mapping[str, Column], target: str, prio
         _smooth(F.col("_tot_s") - F.col("_s"), F.col("_tot_n") - F.col("_n"), prior, m).alias("_te"))
     every_fold = totals.select("_enc", "_val", F.lit(ALL_TRAINING).alias("_fk"),
                                _smooth(F.col("_tot_s"), F.col("_tot_n"), prior, m).alias("_te"))
-    table, size = materialize_measured(other_folds.unionByName(every_fold), "encodings",
-                                       parts=("_enc", names))
+    table = materialize(other_folds.unionByName(every_fold), "encodings")
+    # Rows and row bytes of each key's part, from one small aggregate.
+    size = {r["_enc"]: TableSize(r["rows"], r["bytes"]) for r in table.groupBy("_enc").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(table.schema)).alias("bytes")).collect()}
     out = keyed.withColumn("_fk", F.when(F.col(flag), F.col(fold)).otherwise(
         F.lit(ALL_TRAINING)))
     for n in names:
         lookup = table.where(F.col("_enc") == n).select(
             F.col("_val").alias(f"_k_{n}"), "_fk", F.col("_te").alias(f"{n}{suffix}"))
-        small = size[n].fits(DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_MAX_BROADCAST_BYTES)
+        small = size.get(n, TableSize(0, 0)).fits(DEFAULT_MAX_BROADCAST_ROWS,
+                                                   DEFAULT_MAX_BROADCAST_BYTES)
         out = attach(out, lookup, [f"_k_{n}", "_fk"], small=small)
         out = out.withColumn(f"{n}{suffix}", F.coalesce(F.col(f"{n}{suffix}"), F.lit(prior)))
     return out.drop("_fk", *[f"_k_{n}" for n in names])
