@@ -134,7 +134,9 @@ def materialize_measured(df: DataFrame, name: str = "stage",
                          ) -> tuple[DataFrame, TableSize | dict[str, TableSize]]:
     """:func:`materialize` that also returns the table's exact row count and
     row bytes, collected while the table is written: no second pass over
-    it.
+    it. The observation runs in the write's result tasks, whose metric
+    updates Spark applies once per partition, so retried tasks after a lost
+    executor do not count rows twice.
 
     With ``parts = (column, values)`` the size of each part of the table
     (rows where ``column`` equals a value) is returned instead, as a dict.
