@@ -179,3 +179,25 @@ def test_lookup_or_default_and_align(spark):
             align_predictions(long, ["m1", "m2"]).collect()}
     assert wide == {1: (0.5, 0.7), 2: (0.1, None)}
     assert not math.isnan(wide[1][0])
+
+
+def test_measured_stage_counts_rows_and_row_bytes(spark):
+    from shelfcast.operators.lookup import checked_broadcast
+    from shelfcast.session import materialize_measured
+
+    df = spark.createDataFrame([("a", 1), ("", 2), (None, 3), ("123456789", 4)],
+                               "s string, n long")
+    staged, size = materialize_measured(df)
+    # Per row: one null-bitmap word and two 8-byte slots, plus the string
+    # bytes rounded up to whole words: 1 -> 8, 0 -> 0, NULL -> 0, 9 -> 16.
+    assert (size.rows, size.bytes) == (4, 4 * 24 + 8 + 16)
+    assert sorted(staged.collect(), key=lambda r: r["n"]) == df.collect()
+
+    _, parts = materialize_measured(df, parts=("s", ["a", "123456789", "absent"]))
+    assert (parts["a"].rows, parts["a"].bytes) == (1, 32)
+    assert (parts["123456789"].rows, parts["123456789"].bytes) == (1, 40)
+    assert (parts["absent"].rows, parts["absent"].bytes) == (0, 0)
+
+    assert checked_broadcast(df)[1]
+    assert not checked_broadcast(df, max_rows=3)[1]
+    assert not checked_broadcast(df, max_bytes=size.bytes - 1)[1]
