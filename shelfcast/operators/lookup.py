@@ -15,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..session import TableSize, materialize_measured
 
@@ -23,31 +22,6 @@ DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 
 
-def _width(dtype: T.DataType) -> int:
-    """Estimated bytes of one value (Spark's default sizes)."""
-    if isinstance(dtype, (T.LongType, T.DoubleType, T.TimestampType)):
-        return 8
-    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
-        return 4
-    if isinstance(dtype, (T.BooleanType, T.ByteType)):
-        return 1
-    if isinstance(dtype, T.StringType):
-        return 20
-    if isinstance(dtype, T.StructType):
-        return sum(_width(f.dataType) for f in dtype.fields)
-    return 100
-
-
-def fits_broadcast(table: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                   max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
-    """True when ``table`` has at most ``max_rows`` rows and at most
-    ``max_bytes`` by its schema's row width. The count reads at most
-    ``max_rows + 1`` rows."""
-    width = sum(_width(f.dataType) for f in table.schema.fields)
-    limit = min(max_rows, max_bytes // max(width, 1))
-    return table.limit(limit + 1).count() <= limit
-
-
 def broadcastable(size: TableSize, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                   max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
     """True when a measured table is within both broadcast limits."""
