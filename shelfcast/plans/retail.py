@@ -36,16 +36,21 @@ def rows(spark: SparkSession, data_dir: str, keep: bool = False) -> DataFrame:
     return materialize(out) if keep else out
 
 
-def rows_with_prior(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
-    """The materialised clean rows and the mean training sales (the prior
-    of every encoding), the mean taken while the rows are written."""
-    out = X.all_rows(spark, data_dir).withColumn("Item_Category", prefix(ITEM, 2))
+def staged_with_prior(df: DataFrame) -> tuple[DataFrame, float]:
+    """``df`` materialised, and the mean sales of its training rows (the
+    prior of every encoding), the mean taken while the rows are written."""
     seen = Observation(f"prior-{uuid.uuid4().hex[:8]}")
-    staged = materialize(out.observe(seen, F.avg(F.when(F.col("is_train"), F.col(SALES)))
-                                     .alias("prior")))
+    staged = materialize(df.observe(seen, F.avg(F.when(F.col("is_train"), F.col(SALES)))
+                                    .alias("prior")))
     return staged, seen.get["prior"]
 
 
+def rows_with_prior(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
+    """The materialised clean rows and the mean training sales."""
+    return staged_with_prior(
+        X.all_rows(spark, data_dir).withColumn("Item_Category", prefix(ITEM, 2)))
+
+
 def training(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.clean_training(spark, data_dir).withColumn("Item_Category", prefix(ITEM, 2))
 

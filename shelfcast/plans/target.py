@@ -16,7 +16,6 @@ from ..operators.encoding import assign_folds, smoothed_means, target_encode
 from ..operators.groups import group_stats
 from ..operators.lookup import attach
 from ..operators.positions import group_quantile
-from ..session import materialize
 from . import retail as R
 from .sql_common import CLEAN_ROWS_CTE
 
@@ -161,8 +160,8 @@ SELECT row_id, fold FROM folds"""
 
 def smoothed_key_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed mean training sales per item type, shrunk to the mean."""
-    train = materialize(R.training(spark, data_dir))
-    prior, _ = R.mean_sales(train)
+    train, prior = R.staged_with_prior(
+        R.training(spark, data_dir).withColumn("is_train", F.lit(True)))
     return smoothed_means(train.where(F.col("Item_Type").isNotNull()), ["Item_Type"], R.SALES,
                           prior, R.SMOOTHING)
 
@@ -192,9 +191,8 @@ def _single_keys() -> dict:
 
 def oof_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows encoded from the other folds on six keys."""
-    train = R.training(spark, data_dir)
-    train = materialize(train.withColumn("is_train", F.lit(True)))
-    prior, _ = R.mean_sales(train)
+    train, prior = R.staged_with_prior(
+        R.training(spark, data_dir).withColumn("is_train", F.lit(True)))
     out = encoded_rows(train, _single_keys(), prior)
     return out.select("row_id", "fold", *[f"{k}_TE" for k in SINGLE_KEYS])
 
