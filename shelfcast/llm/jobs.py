@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language, mixing, near_vectors, packing, quality, vector_search
+from . import archives, language, mixing, near_vectors, packing, quality, vector_search
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -72,3 +72,9 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors with a cosine of 0.95 or more, and which of each group stays."""
     return near_vectors.near_vectors(_table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, then read every record back through the index."""
+    place, index = archives.archive_pages(_table(spark, folder, "pages"))
+    return archives.read_archives(index, place).drop("payload", "url")
