@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import archives, language, mixing, near_vectors, packing, quality, vector_search
+from . import archives, language, mixing, near_vectors, packing, quality, repeated_text, vector_search
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -78,3 +78,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, then read every record back through the index."""
     place, index = archives.archive_pages(_table(spark, folder, "pages"))
     return archives.read_archives(index, place).drop("payload", "url")
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur
+    more than once."""
+    left = repeated_text.remove_repeats(_table(spark, folder, "documents"), length=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

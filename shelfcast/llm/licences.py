@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.lookup import attach
+from ..session import materialize
 
 # Licence identifier and wording of its usual notice.
 TEMPLATES = (
@@ -31,15 +32,30 @@ TEMPLATES = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
     ("LicenseRef-Proprietary", "All rights reserved"),
 )
-CUE = r"(?i)licen[cs]|permission is hereby|redistribution and use|public domain|rights reserved|\bcc by|spdx"
+# A line that holds one of these phrases in any case is compared with the templates.
+CUES = ("licens", "licenc", "permission is hereby", "redistribution and use", "public domain", "rights reserved",
+        "cc by", "spdx")
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
-SEPARATORS = r"[^a-z0-9.+-]+|[.+-]+(?=[^a-z0-9]|$)"
+SIGNS = ".,;:!?()[]{}<>\"'`*/#|\t\r\n"
 
 
-def words(text: str | Column) -> Column:
-    """Lower-case words; dots and hyphens stay inside a word."""
+def split_words(text: str | Column) -> Column:
+    """Lower-case words and empty strings; signs but hyphens separate words."""
     column = F.col(text) if isinstance(text, str) else text
-    return F.filter(F.split(F.lower(column), SEPARATORS), lambda w: w != "")
+    return F.split(F.translate(F.lower(column), SIGNS, " " * len(SIGNS)), " ")
+
+
+def words(text: str | Column) -> Column:
+    return F.filter(split_words(text), lambda w: w != "")
+
+
+def has_cue(text: str | Column) -> Column:
+    """True where a text speaks of licensing."""
+    low = F.lower(F.col(text) if isinstance(text, str) else text)
+    out = F.lit(False)
+    for cue in CUES:
+        out = out | low.contains(cue)
+    return out
 
 
 def _template_counts(spark) -> list[tuple[str, dict[str, int]]]:
@@ -53,7 +69,7 @@ def _template_counts(spark) -> list[tuple[str, dict[str, int]]]:
 def term_weights(files: DataFrame, vocabulary: list[str]) -> tuple[dict[str, float], float]:
     """Inverse document frequency of every template word over all files, and
     that of a word that no template has, which counts as the rarest."""
-    known = F.array_intersect(words("text"), F.array(*map(F.lit, vocabulary)))
+    known = F.array_intersect(split_words("text"), F.array(*map(F.lit, vocabulary)))
     counts = {r["w"]: r["count"] for r in files.select(F.explode(known).alias("w")).groupBy("w").count().collect()}
     total = files.count()
     return ({w: 1 + log((total + 1) / (counts.get(w, 0) + 1)) for w in vocabulary}, 1 + log(total + 1))
@@ -76,7 +92,7 @@ def scan_licences(files: DataFrame, threshold: float = 0.6) -> DataFrame:
     weights = F.create_map(*[F.lit(x) for item in idf.items() for x in item])
 
     is_file = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
-    lines = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(CUE))
+    lines = F.filter(F.split("text", "\n"), has_cue)
     units = F.concat(lines, F.when(is_file, F.array("text")).otherwise(F.array().cast("array<string>")))
 
     def similarity(tokens: Column) -> Column:
@@ -99,10 +115,11 @@ def scan_licences(files: DataFrame, threshold: float = 0.6) -> DataFrame:
                   for licence, counts in templates]
         return F.array_min(F.array(*scores))
 
-    # Only texts with a notice are compared; the others pass with null.
-    found = files.select("path", is_file.alias("is_file"), units.alias("units"))
-    best = F.array_min(F.transform("units", lambda u: similarity(words(u))))
-    found = found.withColumn("best", F.when(F.size("units") > 0, best))
+    # Only texts with a notice are compared; the others pass with null. The
+    # written table is small and read by every later step.
+    best = F.array_min(F.transform(units, lambda u: similarity(words(u))))
+    found = materialize(files.select("path", is_file.alias("is_file"),
+                                     F.when(is_file | has_cue("text"), best).alias("best")), "licences")
     good = -F.col("best.away") >= threshold
     found = found.select("path", "is_file", F.when(good, F.col("best.licence")).alias("own"),
                          F.when(good, -F.col("best.away")).alias("own_similarity"))
