@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import archives, language, mixing, near_vectors, packing, quality, repeated_text, vector_search
+from . import archives, language, mixing, near_vectors, packing, quality, repeated_text, shingle_join, vector_search
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -85,3 +85,9 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     more than once."""
     left = repeated_text.remove_repeats(_table(spark, folder, "documents"), length=400)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word
+    shingles."""
+    return shingle_join.similar_documents(_table(spark, folder, "documents"))

@@ -84,6 +84,8 @@ class LanguageModel:
 
     def best(self, text: str | None) -> tuple[str | None, float, float | None, bool]:
         """(language or None, confidence, cross-entropy, rejected)."""
+        if not self.languages:
+            return None, 0.0, None, False
         if not text or not any(map(str.isalpha, text)):
             return None, 0.0, None, True
         total, n = self.score(text)
@@ -147,13 +149,14 @@ def train_language_model(docs: DataFrame, docs_per_language: int = 1500, reject_
     About ``docs_per_language`` documents of each language, chosen by a hash
     of ``key``, give the n-gram counts, and as many others the limits: a text
     is rejected when its cross-entropy lies further above the language's median
-    than all but ``reject_share`` of the calibration texts, three times over. Rows without text or language are not used.
+    than all but ``reject_share`` of the calibration texts, three times over. Rows without text or language are not used; a
+    model of no rows at all knows no language and rejects nothing.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     docs = docs.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no row has both a text and a language")
+        return LanguageModel([], [], 0.0)
 
     def chosen(seed: int) -> Column:
         out = F.lit(False)
