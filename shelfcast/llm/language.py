@@ -121,7 +121,7 @@ def fit_kneser_ney(counts: pd.DataFrame) -> LanguageModel:
         mask = np.uint64((1 << 16 * (order - 1)) - 1)
         pairs = [np.unique(g & mask, return_counts=True) for g in grams]
         grams, values = [p[0] for p in pairs], [p[1].astype(np.float64) for p in pairs]
-    floor = 1.0 / (len(tables[-1][0]) + 1)
+    floor = 2.0 ** -16        # any of the letters that a key can hold
     levels, lower = [], None
     for keys, c, contexts in reversed(tables):
         once, twice = (c == 1).sum(0), (c == 2).sum(0)
@@ -146,7 +146,7 @@ def train_language_model(docs: DataFrame, docs_per_language: int = 1500, reject_
                          key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
     """Fit a model per value of ``lang`` and calibrate its rejection.
 
-    About ``docs_per_language`` documents of each language, chosen by a hash
+    About ``docs_per_language`` documents of each language (four fifths if it has fewer), chosen by a hash
     of ``key``, give the n-gram counts, and as many others the limits: a text
     is rejected when its cross-entropy lies further above the language's median
     than all but ``reject_share`` of the calibration texts, three times over. Rows without text or language are not used; a
@@ -161,7 +161,7 @@ def train_language_model(docs: DataFrame, docs_per_language: int = 1500, reject_
     def chosen(seed: int) -> Column:
         out = F.lit(False)
         for name, n in sizes.items():
-            out = out | ((F.col("lang") == name) & sampled("key", min(1.0, docs_per_language / n), seed))
+            out = out | ((F.col("lang") == name) & sampled("key", min(0.8, docs_per_language / n), seed))
         return out
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -108,11 +108,11 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, tables: int = TABL
     rows = (attach(rows, sizes, ["bucket"], how="inner").withColumn("block", mine)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("place", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")))
-            .select("place", "id", "v", "h", "t", "block"))
+            .select("place", "id", "v", "h", "t", "block", (F.col("block") == F.col("other")).alias("whole")))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "place"):
-            ids, t, block = (table[c].to_numpy() for c in ("id", "t", "block"))
+            ids, t, block, whole = (table[c].to_numpy() for c in ("id", "t", "block", "whole"))
             bounds = group_bounds(table["place"].to_numpy())
             for first, end in zip(bounds[:-1], bounds[1:]):
                 if end - first < 2:
@@ -124,7 +124,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, tables: int = TABL
                 own, side = ids[first:end], block[first:end]
                 # Each pair counts in the first table where it meets, and in one pair of blocks.
                 keep = ~(h[a, :t[first]] == h[b, :t[first]]).any(1) & (own[a] != own[b])
-                keep &= (side[a] != side[b]) if side.min() != side.max() else True
+                keep &= whole[first] | (side[a] != side[b])
                 a, b = a[keep], b[keep]
                 if len(a):
                     n = np.bincount(np.concatenate([a, b]), minlength=end - first)
