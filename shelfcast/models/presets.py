@@ -1,13 +1,6 @@
-"""Model settings.
-
-``FULL`` carries the settings of the original recipe (5000 boosting
-rounds with patience 150, 1000 trees, 500 epochs, 50 tuning trials).
-``QUICK`` keeps every setting that defines a model's role (depth, step,
-sampling, leaf size, bins, layer sizes, seeds and folds) but caps rounds,
-trees, epochs and trials so a whole run takes minutes on one machine, and
-runs two fits at a time with 64 MB of split statistics each so it fits a
-small driver heap.
-"""
+"""Model settings of the forecasting recipe: 5000 boosting rounds with
+patience 150, 1000 trees, 500 epochs, 50 tuning trials. A caller that wants a
+shorter run passes a ``Preset`` of its own."""
 
 from __future__ import annotations
 
@@ -34,9 +27,6 @@ class Preset:
 
 
 FULL = Preset()
-QUICK = Preset(max_rounds=12, patience=4, tune_rounds=8, tune_patience=3, tune_trials=3,
-               forest_trees=20, forest_depth=10, network_epochs=8, network_patience=3,
-               parallelism=2, tree_memory_mb=64)
 
 # Search space of the tuned booster: (low, high, log scale) per parameter.
 TUNING_SPACE = {

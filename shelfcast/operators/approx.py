@@ -1,7 +1,7 @@
 """Approximate ranks, quantiles and distinct counts from mergeable sketches.
 
 All three use Spark's sketch aggregates (``percentile_approx``, a
-Greenwald-Khanna summary, and ``approx_count_distinct``, HyperLogLog++).
+Greenwald-Khanna summary, and ``hll_sketch_agg``, HyperLogLog).
 Both merge partial results, so a group of any size is summarised in
 bounded memory, and a hot group costs no more than a cold one.
 """
@@ -29,11 +29,14 @@ def approx_quantile(df: DataFrame, keys: Sequence[str], col: str, q: float, name
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, name: str,
-                    rsd: float = 0.01) -> DataFrame:
-    """Per group, the estimated number of distinct present values (at least 1
-    for a group that has any)."""
+                    registers: int = 14) -> DataFrame:
+    """Per group, the estimated number of distinct present values.
+
+    A sketch of 2 ** ``registers`` registers starts as a short list of
+    values, so small groups take little memory and are counted almost exactly.
+    """
     return df.groupBy(*keys).agg(
-        F.greatest(F.approx_count_distinct(col, rsd), F.lit(1)).cast("long").alias(name))
+        F.hll_sketch_estimate(F.hll_sketch_agg(col, registers)).cast("long").alias(name))
 
 
 def _grid_share(points: Column, grid: int) -> Column:

@@ -46,16 +46,6 @@ def fill_scoring_rows(df: DataFrame, cols: Sequence[str], value: float | Column,
         c: F.when(~F.col(flag), F.coalesce(F.col(c), v)).otherwise(F.col(c)) for c in cols})
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    """Exact medians (mean of the two middle values for an even count) of
-    each column's present values. Only these numbers reach the driver."""
-    out = {}
-    for c in cols:
-        row = group_quantile(df, [], c, 0.5, "median").first()
-        out[c] = None if row is None else row["median"]
-    return out
-
-
 def column_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Exact medians of many columns in one pass: the columns are exploded
     into (column, value) pairs and one grouped quantile runs over them."""
@@ -73,7 +63,7 @@ def impute_median(df: DataFrame, cols: Sequence[str], fit_rows: Column | None =
     """Learn exact medians on ``fit_rows`` (all rows by default) and fill gaps
     in every row."""
     fit = df if fit_rows is None else df.where(fit_rows)
-    medians = exact_medians(fit, cols) if len(cols) <= 3 else column_medians(fit, cols)
+    medians = column_medians(fit, cols)
     filled = df.withColumns({
         c: F.coalesce(F.col(c), F.lit(medians[c]).cast("double")) for c in cols})
     return filled, medians

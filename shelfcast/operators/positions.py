@@ -129,25 +129,15 @@ def group_quantile(df: DataFrame, keys: Sequence[str], col: str, q: float,
                          .alias(name), F.col("_n").alias("values"))
 
 
-SMALL_DOMAIN_ROWS = 100_000
-
-
-def dense_codes(df: DataFrame, cols: Sequence[str], small_domain: int = SMALL_DOMAIN_ROWS
-                ) -> DataFrame:
+def dense_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, value, code): for each column, the 0-based position of
     each distinct present value (as text) in ascending binary order; codes
-    run without gaps.
-
-    The distinct values of all columns are found in one pass and
-    materialised. When every column has at most ``small_domain`` values
-    (counted while the values are written), one window per column numbers
-    them; otherwise the scalable ordered positions are used.
-    """
-    return measured_dense_codes(df, cols, small_domain)[0]
+    run without gaps. The distinct values of all columns are found in one
+    pass and materialised."""
+    return measured_dense_codes(df, cols)[0]
 
 
-def measured_dense_codes(df: DataFrame, cols: Sequence[str],
-                         small_domain: int = SMALL_DOMAIN_ROWS
+def measured_dense_codes(df: DataFrame, cols: Sequence[str]
                          ) -> tuple[DataFrame, dict[str, TableSize]]:
     """:func:`dense_codes` and the measured size of each column's distinct
     values."""
@@ -157,11 +147,6 @@ def measured_dense_codes(df: DataFrame, cols: Sequence[str],
     distinct = (df.select(pairs.alias("_p")).select("_p.*")
                 .where(F.col("value").isNotNull()).distinct())
     values, size = materialize_measured(distinct, "values", parts=("column_name", list(cols)))
-    largest = max([size[c].rows for c in cols], default=0)
-    if largest <= small_domain:
-        codes = values.withColumn("code", (F.row_number().over(
-            Window.partitionBy("column_name").orderBy("value")) - 1).cast("int"))
-        return codes, size
     pos = ordered_positions(values, ["column_name"], "value", distinct_rows=True)
     return pos.select("column_name", "value", F.col("_below").cast("int").alias("code")), size
 

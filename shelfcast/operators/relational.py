@@ -1,49 +1,12 @@
-"""Small relational building blocks: filters on missing values, conditional
-overrides, splits, feature selection, defaulted lookups and aligning long
-predictions into columns."""
+"""Aligning long predictions into columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .lookup import attach
-
-
-def filter_missing(df: DataFrame, cols: Sequence[str], keep: str = "present") -> DataFrame:
-    """Rows where every column of ``cols`` is present (``keep='present'``) or
-    where any is missing (``keep='missing'``)."""
-    present = F.lit(True)
-    for c in cols:
-        present = present & F.col(c).isNotNull()
-    return df.where(present if keep == "present" else ~present)
-
-
-def override_where(df: DataFrame, col: str, cond: Column, value) -> DataFrame:
-    """Set ``col`` to ``value`` where ``cond`` holds."""
-    v = value if isinstance(value, Column) else F.lit(value)
-    return df.withColumn(col, F.when(cond, v).otherwise(F.col(col)))
-
-
-def split_rows(df: DataFrame, flag: str = "is_train") -> tuple[DataFrame, DataFrame]:
-    """(labelled rows, scoring rows) of a stacked table."""
-    return df.where(F.col(flag)), df.where(~F.col(flag))
-
-
-def select_features(df: DataFrame, exclude: Sequence[str]) -> list[str]:
-    """Feature columns: every column except ``exclude``, in table order."""
-    return [c for c in df.columns if c not in set(exclude)]
-
-
-def lookup_or_default(df: DataFrame, table: DataFrame, keys: Sequence[str], col: str,
-                      default) -> DataFrame:
-    """Attach ``col`` from a per-key table; a miss takes ``default``."""
-    v = default if isinstance(default, Column) else F.lit(default)
-    return attach(df, table.select(*keys, col), keys).withColumn(
-        col, F.coalesce(F.col(col), v))
-
 
 def align_predictions(long: DataFrame, models: Sequence[str], key: Sequence[str] = ("row_id",),
                       model_col: str = "model", pred_col: str = "prediction") -> DataFrame:

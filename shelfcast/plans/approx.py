@@ -15,8 +15,8 @@ from .ensemble import CAP_QUANTILE, CAP_SLACK, stack
 
 def approx_price_percentile_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """List-price percentile within the item category, within 0.01."""
-    rows = approx_percentile_rank(R.rows(spark, data_dir, keep=True), ["Item_Category"],
-                                  "Item_MRP", "MRP_Category_Percentile")
+    rows = approx_percentile_rank(R.rows(spark, data_dir, ["Item_Category", "Item_MRP"]),
+                                  ["Item_Category"], "Item_MRP", "MRP_Category_Percentile")
     return rows.select("row_id", "is_train", "MRP_Category_Percentile")
 
 
@@ -28,8 +28,8 @@ def approx_outlet_sales_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_item_outlet_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct outlets per item (HyperLogLog++, 1%
-    relative standard deviation)."""
+    """Estimated number of distinct outlets per item (HyperLogLog with
+    16,384 registers, exact in practice for items in few outlets)."""
     return approx_distinct(R.rows(spark, data_dir), [R.ITEM], R.OUTLET, "approx_spread")
 
 

@@ -55,6 +55,7 @@ JOBS = {
     "label_quantile_cap": ensemble.label_quantile_cap,
     "final_forecast_file": ensemble.final_forecast_file,
     "prediction_summary": ensemble.prediction_summary,
+    "outlet_sales_outlook": ensemble.outlet_sales_outlook,
     "stack_coverage_check": ensemble.stack_coverage_check,
     "approx_price_percentile_in_category": approx.approx_price_percentile_in_category,
     "approx_outlet_sales_median": approx.approx_outlet_sales_median,

@@ -271,7 +271,9 @@ def outlet_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     reduced before the shuffle; the gap window then runs over that small
     table, one row per outlet and week.
     """
-    week = F.to_date(F.date_trunc("week", F.col("loaded_at"))).alias("week_start")
+    # Days since 1970-01-01, a Thursday, in UTC whatever the session's time zone.
+    day = F.floor(F.unix_seconds("loaded_at") / 86400)
+    week = F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int")).alias("week_start")
     weekly = X.clean_training(spark, data_dir).groupBy("Outlet_Identifier", week).agg(
         F.count(F.lit(1)).alias("training_rows"),
         F.sum(TARGET).alias("total_sales"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..ensemble.stacking import (cap_predictions, final_mix, fit_blend_weights, fit_ridge,
                                  ridge_predict, weighted_sum)
+from ..functions.scalars import prefix
 from ..operators.positions import group_quantile
 from ..session import materialize, run_dir
 from ..sources import extracts as X
@@ -144,6 +145,33 @@ def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(pred.isNull()).alias("missing"))
 
 
+PLACEHOLDER_SALES = 9999999
+
+
+def outlet_sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known and forecast sales per outlet and item category, with a total per
+    outlet (category NULL) and a grand total (both NULL).
+
+    Every training and scoring row counts once: as known (usable training
+    sales), as forecast (a scoring row with a prediction) or as unknown.
+    """
+    sales = F.col("Item_Outlet_Sales")
+    usable = X.valid_sales() & (sales != PLACEHOLDER_SALES)
+    known = X.training_latest(spark, data_dir).select(
+        "Item_Identifier", "Outlet_Identifier", F.when(usable, sales).alias("known"),
+        F.lit(None).cast("double").alias("forecast"))
+    predicted = forecast(spark, data_dir).select(
+        "Item_Identifier", "Outlet_Identifier", F.lit(None).cast("double").alias("known"),
+        sales.cast("double").alias("forecast"))
+    rows = known.unionByName(predicted).withColumn("Item_Category", prefix("Item_Identifier", 2))
+    totals = rows.rollup("Outlet_Identifier", "Item_Category").agg(
+        F.count("known").alias("known_rows"), F.count("forecast").alias("forecast_rows"),
+        F.count_if(F.col("known").isNull() & F.col("forecast").isNull()).alias("unknown_rows"),
+        F.coalesce(F.sum("known"), F.lit(0.0)).alias("known_sales"),
+        F.coalesce(F.sum("forecast"), F.lit(0.0)).alias("forecast_sales"))
+    return totals.withColumn("total_sales", F.col("known_sales") + F.col("forecast_sales"))
+
+
 COVERAGE_CHECKS = ["train_without_oof", "oof_without_train", "label_mismatch",
                    "score_without_preds", "preds_without_score", "incomplete_preds"]
 

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from ..functions.scalars import (GROCERY, NEW_OUTLET_YEARS, bin_values, cross_key, indicator,
                                  log_scale, ratio, recode_fat, years_since)
-from ..operators.cleaning import impute_median
+from ..operators.cleaning import fill_scoring_rows, impute_median
 from ..operators.encoding import label_encode, standardize
 from ..operators.groups import distinct_count, frequency_table, group_stats, with_group_stats
+from ..operators.lookup import attach
 from ..operators.positions import percentile_rank
 from . import retail as R
 from .repair import _ITEM_MEANS_CTE, _MEDIAN_CTE, _SIZE_MODE_CTE, MEDIAN_FILLED
 from .sql_common import CLEAN_ROWS_CTE
-from .target import _TARGET_STATS_CTE, PAIR_KEYS, with_target_stats
+from .target import _TARGET_STATS_CTE, PAIR_KEYS
 
 _FAT_SQL = """CASE WHEN substr(Item_Identifier, 1, 2) = 'NC' THEN 'Non-Edible'
        WHEN Item_Fat_Content IN ('Low Fat', 'low fat', 'LF') THEN 'Low Fat'
@@ -117,7 +118,8 @@ def with_visibility_features(df: DataFrame) -> DataFrame:
 
 def outlet_visibility_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputed visibility relative to item and outlet means."""
-    rows = with_visibility_features(R.repair_item_means(R.rows(spark, data_dir, keep=True)))
+    rows = with_visibility_features(R.repair_item_means(
+        R.rows(spark, data_dir, [R.ITEM, R.OUTLET, "Item_Weight", "Item_Visibility"])))
     return rows.select("row_id", "is_train", "Item_Visibility_MeanRatio",
                        "Outlet_Mean_Visibility", "Visibility_vs_Outlet")
 
@@ -158,7 +160,7 @@ def with_category_price(df: DataFrame) -> DataFrame:
 
 def category_price_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """List price against the mean list price of the item category."""
-    rows = with_category_price(R.rows(spark, data_dir, keep=True))
+    rows = with_category_price(R.rows(spark, data_dir, ["Item_Category", "Item_MRP"]))
     return rows.select("row_id", "is_train", "Item_Category", "Category_Mean_MRP",
                        "Item_MRP_vs_Category")
 
@@ -208,7 +210,7 @@ UNION ALL SELECT 'Item_Identifier', Item_Identifier, count(*) FROM _r
 
 def price_percentile_in_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average-tie percentile rank of the list price within the outlet."""
-    rows = percentile_rank(R.rows(spark, data_dir, keep=True), [R.OUTLET], "Item_MRP",
+    rows = percentile_rank(R.rows(spark, data_dir, [R.OUTLET, "Item_MRP"]), [R.OUTLET], "Item_MRP",
                            "MRP_Outlet_Percentile")
     return rows.select("row_id", "is_train", "MRP_Outlet_Percentile")
 
@@ -233,8 +235,8 @@ PRICE_PERCENTILE_IN_OUTLET_SQL = _percentile_sql("Outlet_Identifier", "MRP_Outle
 
 def price_percentile_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average-tie percentile rank of the list price within the category."""
-    rows = percentile_rank(R.rows(spark, data_dir, keep=True), ["Item_Category"], "Item_MRP",
-                           "MRP_Category_Percentile")
+    rows = percentile_rank(R.rows(spark, data_dir, ["Item_Category", "Item_MRP"]), ["Item_Category"],
+                           "Item_MRP", "MRP_Category_Percentile")
     return rows.select("row_id", "is_train", "MRP_Category_Percentile")
 
 
@@ -253,7 +255,7 @@ def coded(df: DataFrame) -> DataFrame:
 
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer codes of seven categorical columns, in sorted value order."""
-    rows = R.rows(spark, data_dir, keep=True).withColumn("Item_Fat_Content", recode_fat())
+    rows = R.rows(spark, data_dir, CODED_COLUMNS).withColumn("Item_Fat_Content", recode_fat())
     rows = R.repair_outlet_size(rows)
     return coded(rows).select("row_id", "is_train", *CODED_COLUMNS)
 
@@ -303,12 +305,14 @@ def interactions(df: DataFrame) -> DataFrame:
 def interaction_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products of price, visibility, weight, outlet age, label codes and
     outlet mean sales."""
-    rows, prior = R.rows_with_prior(spark, data_dir)
-    train = rows.where("is_train")
+    rows, prior = R.rows_with_prior(spark, data_dir, [
+        R.ITEM, R.OUTLET, "Item_Category", "Item_Fat_Content", "Item_MRP", "Item_Visibility",
+        "Item_Weight", "Outlet_Establishment_Year", "Outlet_Type"])
+    means = group_stats(rows.where("is_train"), [R.OUTLET], {"Outlet_Sales_Mean": F.avg(R.SALES)})
     rows = rows.withColumn("Item_Fat_Content", recode_fat()).withColumns(outlet_age_columns())
-    rows = R.repaired(rows)
-    rows = with_target_stats(rows, train, prior)
-    rows = interactions(coded(rows))
+    rows = attach(R.repair_item_means(rows), means, [R.OUTLET])
+    rows = fill_scoring_rows(rows, ["Outlet_Sales_Mean"], prior)
+    rows = interactions(label_encode(rows, ["Item_Fat_Content", "Outlet_Type"]))
     return rows.select("row_id", "is_train", *INTERACTIONS)
 
 
@@ -330,7 +334,7 @@ JOIN target_stats t ON r.row_id = t.row_id AND r.is_train = t.is_train""")
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median-filled weight, visibility and price as z-scores from training
     means and population standard deviations."""
-    base = R.repair_item_means(R.rows(spark, data_dir, keep=True))
+    base = R.repair_item_means(R.rows(spark, data_dir, [R.ITEM, *MEDIAN_FILLED]))
     filled, _ = impute_median(base, MEDIAN_FILLED, fit_rows=F.col("is_train"))
     scaled, _ = standardize(filled, MEDIAN_FILLED, fit_rows=F.col("is_train"))
     return scaled.select("row_id", "is_train", *MEDIAN_FILLED)

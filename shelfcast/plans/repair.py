@@ -99,7 +99,7 @@ MEDIAN_FILLED = ["Item_Weight", "Item_Visibility", "Item_MRP"]
 def median_fill_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight and visibility after item-mean repair, and price, with gaps
     filled by exact medians learned on training rows."""
-    base = R.repair_item_means(R.rows(spark, data_dir, keep=True))
+    base = R.repair_item_means(R.rows(spark, data_dir, [R.ITEM, *MEDIAN_FILLED]))
     filled, _ = impute_median(base, MEDIAN_FILLED, fit_rows=F.col("is_train"))
     return filled.select("row_id", "is_train", *MEDIAN_FILLED)
 

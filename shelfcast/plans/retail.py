@@ -7,6 +7,7 @@ they call are generic.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,29 +27,34 @@ N_FOLDS = 5
 ENCODING_SEED = 42
 
 
-def rows(spark: SparkSession, data_dir: str, keep: bool = False) -> DataFrame:
+def rows(spark: SparkSession, data_dir: str, stage: Sequence[str] | None = None) -> DataFrame:
     """All clean rows (training and scoring) with ``Item_Category``.
 
-    With ``keep`` the table is materialised once, for jobs that read it in
-    several places.
+    With ``stage``, row id, training flag and the columns it names are
+    materialised once, for jobs that read them in several places.
     """
     out = X.all_rows(spark, data_dir).withColumn("Item_Category", prefix(ITEM, 2))
-    return materialize(out) if keep else out
+    return out if stage is None else materialize(out.select("row_id", "is_train", *stage))
 
 
-def staged_with_prior(df: DataFrame) -> tuple[DataFrame, float]:
+def staged_with_prior(df: DataFrame, columns: Sequence[str] | None = None
+                      ) -> tuple[DataFrame, float]:
     """``df`` materialised, and the mean sales of its training rows (the
-    prior of every encoding), the mean taken while the rows are written."""
+    prior of every encoding), the mean taken while the rows are written.
+    Only row id, training flag, sales and ``columns`` (default: all) are
+    written."""
+    if columns is not None:
+        df = df.select("row_id", "is_train", SALES, *columns)
     seen = Observation(f"prior-{uuid.uuid4().hex[:8]}")
     staged = materialize(df.observe(seen, F.avg(F.when(F.col("is_train"), F.col(SALES)))
                                     .alias("prior")))
     return staged, seen.get["prior"]
 
 
-def rows_with_prior(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
+def rows_with_prior(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
+                    ) -> tuple[DataFrame, float]:
     """The materialised clean rows and the mean training sales."""
-    return staged_with_prior(
-        X.all_rows(spark, data_dir).withColumn("Item_Category", prefix(ITEM, 2)))
+    return staged_with_prior(rows(spark, data_dir), columns)
 
 
 def training(spark: SparkSession, data_dir: str) -> DataFrame:

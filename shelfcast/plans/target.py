@@ -106,7 +106,7 @@ def with_target_stats(rows: DataFrame, train: DataFrame, prior: float) -> DataFr
 
 def target_stats_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with its outlet's and item's training sales statistics."""
-    rows, prior = R.rows_with_prior(spark, data_dir)
+    rows, prior = R.rows_with_prior(spark, data_dir, [R.ITEM, R.OUTLET])
     train = rows.where("is_train")
     return with_target_stats(rows, train, prior).select("row_id", "is_train", *STAT_COLUMNS)
 
@@ -161,7 +161,7 @@ SELECT row_id, fold FROM folds"""
 def smoothed_key_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed mean training sales per item type, shrunk to the mean."""
     train, prior = R.staged_with_prior(
-        R.training(spark, data_dir).withColumn("is_train", F.lit(True)))
+        R.training(spark, data_dir).withColumn("is_train", F.lit(True)), ["Item_Type"])
     return smoothed_means(train.where(F.col("Item_Type").isNotNull()), ["Item_Type"], R.SALES,
                           prior, R.SMOOTHING)
 
@@ -192,14 +192,14 @@ def _single_keys() -> dict:
 def oof_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows encoded from the other folds on six keys."""
     train, prior = R.staged_with_prior(
-        R.training(spark, data_dir).withColumn("is_train", F.lit(True)))
+        R.training(spark, data_dir).withColumn("is_train", F.lit(True)), SINGLE_KEYS)
     out = encoded_rows(train, _single_keys(), prior)
     return out.select("row_id", "fold", *[f"{k}_TE" for k in SINGLE_KEYS])
 
 
 def scoring_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring rows encoded from all training rows on six keys."""
-    rows, prior = R.rows_with_prior(spark, data_dir)
+    rows, prior = R.rows_with_prior(spark, data_dir, SINGLE_KEYS)
     # Scoring rows read the all-folds totals, so any fold serves training rows.
     rows = rows.withColumn("fold", F.when(F.col("is_train"), F.lit(0)))
     out = target_encode(rows, _single_keys(), R.SALES, prior, R.SMOOTHING)
@@ -269,7 +269,8 @@ def pair_key_columns(df: DataFrame) -> DataFrame:
 def cross_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six pair keys encoded: other folds for training rows, all training
     rows for scoring rows."""
-    rows, prior = R.rows_with_prior(spark, data_dir)
+    rows, prior = R.rows_with_prior(spark, data_dir, [
+        R.ITEM, R.OUTLET, "Item_Category", "Item_Fat_Content", "Item_Type", "Outlet_Type"])
     rows = pair_key_columns(rows)
     keys = {pair_name(a, b): F.col(label) for a, b, label in PAIR_KEYS}
     out = encoded_rows(rows, keys, prior)
@@ -363,7 +364,8 @@ GROUP BY Item_Identifier"""
 def category_outlet_type_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring row's sales predicted as the smoothed mean training sales
     of its item category in its type of outlet (the mean for unseen pairs)."""
-    rows, prior = R.rows_with_prior(spark, data_dir)
+    rows, prior = R.rows_with_prior(spark, data_dir, [
+        R.ITEM, R.OUTLET, "Item_Category", "Outlet_Type"])
     train = rows.where("is_train")
     keys = ["Item_Category", "Outlet_Type"]
     table = smoothed_means(train, keys, R.SALES, prior, R.SMOOTHING).select(

@@ -16,16 +16,18 @@ from ..sources.extracts import nan_to_null
 from ..sources.schemas import SCORE_SCHEMA
 
 
-def scoring_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1
+def scoring_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
     """The landing folder as a stream of clean scoring rows, one per row_id."""
-    raw = (spark.readStream.schema(SCORE_SCHEMA)
-           .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
+    reader = spark.readStream.schema(SCORE_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.parquet(landing_dir)
     return nan_to_null(raw).dropDuplicates(["row_id"])
 
 
 def start_scoring_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
-                         checkpoint_dir: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+                         checkpoint_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start (or resume from ``checkpoint_dir``) appending new scoring rows
     to the parquet table at ``table_dir``; processes what has landed and
     stops."""

@@ -72,10 +72,12 @@ def _changes_for_row(groups: Sequence[str]):
     return update
 
 
-def training_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1
+def training_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
                     ) -> DataFrame:
-    raw = (spark.readStream.schema(TRAIN_SCHEMA)
-           .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
+    reader = spark.readStream.schema(TRAIN_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.parquet(landing_dir)
     return nan_to_null(raw)
 
 

@@ -9,6 +9,7 @@ from shelfcast.plans import ensemble
 from shelfcast.sources.schemas import MODELS
 
 from .conftest import data_dir
+from .helpers import duck
 
 
 def _stack(name, dataset):
@@ -105,3 +106,26 @@ def test_final_forecast_matches_numpy(spark, dataset):
     assert summary["predicted"] == len(vals)
     assert summary["missing"] == len(table) - len(vals)
     assert summary["max_pred"] == pytest.approx(vals.max())
+
+
+def test_outlet_sales_outlook_counts_every_row_once(spark):
+    """Known sales and row counts against SQL; forecasts against the forecast."""
+    folder = data_dir("sf0.001")
+    got = ensemble.outlet_sales_outlook(spark, folder).toPandas()
+    known = duck("""
+        WITH t AS (SELECT * FROM outlet_train
+                   QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) = 1)
+        SELECT Outlet_Identifier AS o, substr(Item_Identifier, 1, 2) AS c, count(*) AS n,
+               count(*) FILTER (Item_Outlet_Sales >= 0 AND Item_Outlet_Sales <> 9999999
+                                AND NOT isnan(Item_Outlet_Sales)) AS known_rows
+        FROM t GROUP BY 1, 2""", folder)
+    forecast = ensemble.forecast(spark, folder).toPandas()
+    grand = got[got["Outlet_Identifier"].isna()].iloc[0]
+    assert grand[["known_rows", "forecast_rows", "unknown_rows"]].sum() == known["n"].sum() + len(forecast)
+    assert grand["known_rows"] == known["known_rows"].sum()
+    assert grand["forecast_sales"] == pytest.approx(forecast["Item_Outlet_Sales"].sum())
+    parts = got.dropna(subset=["Outlet_Identifier", "Item_Category"])
+    whole = got[got["Outlet_Identifier"].notna() & got["Item_Category"].isna()]
+    assert parts["total_sales"].sum() == pytest.approx(whole["total_sales"].sum())
+    merged = parts.merge(known, left_on=["Outlet_Identifier", "Item_Category"], right_on=["o", "c"])
+    assert (merged["known_rows_x"] == merged["known_rows_y"]).all()

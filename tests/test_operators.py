@@ -14,7 +14,7 @@ from shelfcast.functions import scalars as S
 from shelfcast.operators.encoding import assign_folds, label_encode, standardize
 from shelfcast.operators.groups import distinct_count, group_mode
 from shelfcast.operators.positions import group_quantile, ordered_positions, percentile_rank
-from shelfcast.operators.relational import align_predictions, lookup_or_default
+from shelfcast.operators.relational import align_predictions
 from shelfcast.sources import extracts as X
 from shelfcast.sources.corrections import merge_deliveries, version_table
 
@@ -168,11 +168,7 @@ def test_merge_is_idempotent(spark):
     assert got == {1: (11.0, 2, True), 2: (20.0, 1, False), 3: (30.0, 1, False)}
 
 
-def test_lookup_or_default_and_align(spark):
-    df = spark.createDataFrame([(1, "a"), (2, "z")], "id long, k string")
-    table = spark.createDataFrame([("a", 5.0)], "k string, v double")
-    got = {r["id"]: r["v"] for r in lookup_or_default(df, table, ["k"], "v", -1.0).collect()}
-    assert got == {1: 5.0, 2: -1.0}
+def test_align_predictions(spark):
     long = spark.createDataFrame([(1, "m1", 0.5), (1, "m2", 0.7), (2, "m1", 0.1)],
                                  "row_id long, model string, prediction double")
     wide = {r["row_id"]: (r["m1"], r["m2"]) for r in
