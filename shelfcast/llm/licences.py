@@ -111,13 +111,15 @@ def scan_licences(files: DataFrame, threshold: float = 0.6) -> DataFrame:
             terms = F.create_map(*[F.lit(x) for w, n in counts.items() for x in (w, n * idf[w] ** 2 / own)])
             return F.aggregate(tokens, F.lit(0.0), lambda s, w: s + F.coalesce(terms[w], F.lit(0.0)))
 
-        scores = [F.struct((-dot(counts) / norm).alias("away"), F.lit(licence).alias("licence"))
+        scores = [F.struct((-dot(counts)).alias("away"), F.lit(licence).alias("licence"))
                   for licence, counts in templates]
-        return F.array_min(F.array(*scores))
+        # A lambda's variable is computed once, however often it is used.
+        return F.transform(F.array(F.array_min(F.array(*scores))), lambda best: F.struct(
+            (best["away"] / norm).alias("away"), best["licence"].alias("licence")))[0]
 
     # Only texts with a notice are compared; the others pass with null. The
     # written table is small and read by every later step.
-    best = F.array_min(F.transform(units, lambda u: similarity(words(u))))
+    best = F.array_min(F.transform(F.transform(units, words), similarity))
     found = materialize(files.select("path", is_file.alias("is_file"),
                                      F.when(is_file | has_cue("text"), best).alias("best")), "licences")
     good = -F.col("best.away") >= threshold
