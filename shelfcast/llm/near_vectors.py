@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.lookup import attach
+from ..operators.lookup import attach, checked_broadcast
 from ..session import materialize
 from .common import connected_components, group_bounds, local_roots, map_batches, whole_groups
 from .vector_search import _matrix
@@ -77,15 +77,24 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, tables: int = TABL
     the smallest). Null, empty and zero vectors and those with null or
     non-finite parts link with nothing; vectors of different length do not
     link. A table finds a pair exactly at the threshold with probability of
-    about 0.36 in 64 dimensions, so twelve miss one in two hundred. Rows that share an
-    id count as one vector that has all their links.
+    about 0.36 in 64 dimensions, so twelve miss one in two hundred. Repeated rows
+    count once; different vectors that share an id add up their links, and the id
+    gets the smallest of their components.
 
-    A bucket of more than ``bucket_rows`` rows is cut into blocks, and each
+    Of equal vectors only the one with the smallest id is compared, and its links
+    weigh as many as it has copies, so a large group of copies costs no more than one
+    vector. A bucket of more than ``bucket_rows`` rows is cut into blocks, and each
     pair of blocks is a group of its own.
     """
     usable = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v")).where(
         "id is not null and size(v) > 0 and forall(v, x -> x is not null and abs(x) < double('infinity'))"
-        " and exists(v, x -> x <> 0)")
+        " and exists(v, x -> x <> 0)").select(
+        "*", F.xxhash64("v").alias("k1"), F.xxhash64(F.lit(1), "v").alias("k2"))
+    members = usable.select("id", "k1", "k2").distinct()
+    copies, small = checked_broadcast(members.groupBy("k1", "k2").agg(
+        F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
+    single = attach(usable, copies, ["k1", "k2"], small=small).where("first is null or id = first").select(
+        "id", "v", F.coalesce("copies", F.lit(1)).alias("w")).distinct()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,9 +106,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, tables: int = TABL
                 h = buckets(x / np.linalg.norm(x, axis=1, keepdims=True), tables)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, h.size + 1, tables, dtype=np.int32)),
                                                  pa.array(h.ravel()))
-                yield pa.RecordBatch.from_arrays([part["id"], part["v"], lists], names=["id", "v", "h"])
+                yield pa.RecordBatch.from_arrays([part["id"], part["v"], part["w"], lists], names=["id", "v", "w", "h"])
 
-    placed = materialize(map_batches(usable, place, "id long, v array<double>, h array<int>"), "vectors")
+    placed = materialize(map_batches(single, place, "id long, v array<double>, w long, h array<int>"), "vectors")
     rows = placed.select("*", F.posexplode("h").alias("t", "bucket")).withColumn(
         "bucket", F.xxhash64("t", "bucket", F.size("v")))
     sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_rows).cast("int").alias("blocks"),
@@ -108,11 +117,11 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, tables: int = TABL
     rows = (attach(rows, sizes, ["bucket"], how="inner").withColumn("block", mine)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("place", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")))
-            .select("place", "id", "v", "h", "t", "block", (F.col("block") == F.col("other")).alias("whole")))
+            .select("place", "id", "v", "w", "h", "t", "block", (F.col("block") == F.col("other")).alias("whole")))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "place"):
-            ids, t, block, whole = (table[c].to_numpy() for c in ("id", "t", "block", "whole"))
+            ids, w, t, block, whole = (table[c].to_numpy() for c in ("id", "w", "t", "block", "whole"))
             bounds = group_bounds(table["place"].to_numpy())
             for first, end in zip(bounds[:-1], bounds[1:]):
                 if end - first < 2:
@@ -121,13 +130,14 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, tables: int = TABL
                 x, h = _matrix(part["v"]), _matrix(part["h"])
                 x = x / np.abs(x).max(1, keepdims=True)
                 a, b = linked_pairs(x / np.linalg.norm(x, axis=1, keepdims=True), threshold)
-                own, side = ids[first:end], block[first:end]
+                own, copied, side = ids[first:end], w[first:end], block[first:end]
                 # Each pair counts in the first table where it meets, and in one pair of blocks.
                 keep = ~(h[a, :t[first]] == h[b, :t[first]]).any(1) & (own[a] != own[b])
                 keep &= whole[first] | (side[a] != side[b])
                 a, b = a[keep], b[keep]
                 if len(a):
-                    n = np.bincount(np.concatenate([a, b]), minlength=end - first)
+                    n = np.bincount(np.concatenate([a, b]), np.concatenate([copied[b], copied[a]]),
+                                    end - first).astype(np.int64)
                     has = np.flatnonzero(n)
                     root = local_roots(end - first, a, b)
                     yield pa.RecordBatch.from_arrays(
@@ -135,9 +145,13 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, tables: int = TABL
 
     links = rows.repartition("place").sortWithinPartitions("place")
     links = materialize(map_batches(links, link, "a long, n long, b long"), "links")
-    counts = links.groupBy(F.col("a").alias(key)).agg(F.sum("n").alias("n_links"))
-    groups = connected_components(links.select("a", "b")).withColumnRenamed("node", key)
-    found = counts.join(groups, key, "left")
+    counts = links.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
+    groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "first")
+    members = attach(members, copies, ["k1", "k2"], small=small).select(
+        "id", F.coalesce("first", "id").alias("first"), (F.coalesce("copies", F.lit(1)) - 1).alias("others"))
+    found = attach(members, counts.join(groups, "first"), ["first"]).groupBy(F.col("id").alias(key)).agg(
+        F.sum(F.col("others") + F.coalesce("n", F.lit(0))).alias("n_links"),
+        F.min(F.coalesce("component", "first")).alias("component"))
     component = F.coalesce("component", F.col(key))
     return vectors.select(key).join(found, key, "left").select(
         key, F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),

@@ -133,6 +133,7 @@ def test_vectors_match_brute_force(spark):
     r = np.random.default_rng(2)
     x = r.normal(size=(300, 16))
     x[200:] = x[:100] + r.normal(size=(100, 16)) * 0.02
+    x[100:140] = x[5]
     odd = [(900, None), (901, [0.0] * 16), (902, [None] + [1.0] * 15), (903, [float("nan")] * 16), (904, [1.0])]
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + odd, "vec_id long, embedding array<double>")
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
