@@ -57,6 +57,8 @@ JOBS = {
     "prediction_summary": ensemble.prediction_summary,
     "outlet_sales_outlook": ensemble.outlet_sales_outlook,
     "stack_coverage_check": ensemble.stack_coverage_check,
+    "cross_fit_stack": ensemble.cross_fit_stack,
+    "forecast_error_by_segment": ensemble.forecast_error_by_segment,
     "approx_price_percentile_in_category": approx.approx_price_percentile_in_category,
     "approx_outlet_sales_median": approx.approx_outlet_sales_median,
     "approx_item_outlet_spread": approx.approx_item_outlet_spread,

@@ -3,20 +3,24 @@ weights, ridge stack, cap, the final forecast file and coverage checks."""
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..ensemble.stacking import (cap_predictions, final_mix, fit_blend_weights, fit_ridge,
-                                 ridge_predict, weighted_sum)
+from ..ensemble.stacking import (cap_predictions, complete_rows, final_mix, fit_blend_weights,
+                                 fit_ridge, ridge_predict, weighted_sum)
 from ..functions.scalars import prefix
+from ..operators.encoding import assign_folds
 from ..operators.positions import group_quantile
 from ..session import materialize, run_dir
 from ..sources import extracts as X
 from ..sources.schemas import MODELS
 from .sql_common import CLEAN_ROWS_CTE, NAN_TO_NULL
 
+log = logging.getLogger(__name__)
+
 CAP_QUANTILE = 0.999
 CAP_SLACK = 1.05
 RIDGE_ALPHA = 5.0
@@ -172,6 +176,52 @@ def outlet_sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("total_sales", F.col("known_sales") + F.col("forecast_sales"))
 
 
+def cross_fit_stack(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Blend, ridge stack and their mix of every complete training prediction
+    (log scale), each from weights fitted on the other folds: what the
+    ensemble is worth on rows that it has not seen. Logs the three RMSEs."""
+    rows = materialize(assign_folds(complete_rows(stack(spark, data_dir), ["label", *MODELS]),
+                                    k, seed))
+    blend = ridge = F.lit(None).cast("double")
+    for fold in range(k):
+        others, here = rows.where(F.col("fold") != fold), F.col("fold") == fold
+        weights, _ = fit_blend_weights(others, MODELS, "label")
+        b, coefs, _ = fit_ridge(others, MODELS, "label", RIDGE_ALPHA)
+        blend = F.when(here, weighted_sum(weights)).otherwise(blend)
+        ridge = F.when(here, ridge_predict(b, coefs)).otherwise(ridge)
+    out = rows.select("row_id", "fold", "label", blend.alias("blend"), ridge.alias("ridge")).withColumn(
+        "mix", RIDGE_SHARE * F.col("ridge") + (1 - RIDGE_SHARE) * F.col("blend"))
+    errors = out.agg(*[F.sqrt(F.avg(F.pow(F.col(c) - F.col("label"), 2))).alias(c)
+                       for c in ("blend", "ridge", "mix")]).first()
+    log.info("RMSE on unseen folds: %s", errors.asDict())
+    return out
+
+
+SEGMENTS = ["Item_Category", "Item_Type", "Outlet_Identifier", "Outlet_Size",
+            "Outlet_Location_Type", "Outlet_Type"]
+
+
+def forecast_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log error and total actual and predicted sales of the ensemble's
+    out-of-fold predictions, per value of each item and outlet segment."""
+    oof = stack(spark, data_dir)
+    weights, _ = fit_blend_weights(oof, MODELS, "label")
+    b, coefs, _ = fit_ridge(oof, MODELS, "label", RIDGE_ALPHA)
+    _, cap, _ = label_cap(oof)
+    mix = F.lit(RIDGE_SHARE) * ridge_predict(b, coefs) + F.lit(1 - RIDGE_SHARE) * weighted_sum(weights)
+    scored = complete_rows(oof, ["label", *MODELS]).select("row_id", "label", mix.alias("mix"))
+    train = X.clean_training(spark, data_dir).withColumn("Item_Category", prefix("Item_Identifier", 2))
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("segment"), F.col(c).alias("value"))
+                                for c in SEGMENTS]))
+    long = train.select("row_id", "Item_Outlet_Sales", *SEGMENTS).join(scored, "row_id").select(
+        "label", "mix", "Item_Outlet_Sales", cells.alias("_c"))
+    return long.groupBy("_c.segment", "_c.value").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(F.pow(F.col("mix") - F.col("label"), 2))).alias("rmse"),
+        F.sum("Item_Outlet_Sales").alias("actual_sales"),
+        F.sum(cap_predictions(F.expm1("mix"), cap)).alias("predicted_sales"))
+
+
 COVERAGE_CHECKS = ["train_without_oof", "oof_without_train", "label_mismatch",
                    "score_without_preds", "preds_without_score", "incomplete_preds"]
 

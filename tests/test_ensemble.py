@@ -129,3 +129,39 @@ def test_outlet_sales_outlook_counts_every_row_once(spark):
     assert parts["total_sales"].sum() == pytest.approx(whole["total_sales"].sum())
     merged = parts.merge(known, left_on=["Outlet_Identifier", "Item_Category"], right_on=["o", "c"])
     assert (merged["known_rows_x"] == merged["known_rows_y"]).all()
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_cross_fit_stack_fits_each_fold_on_the_others(spark, dataset):
+    got = ensemble.cross_fit_stack(spark, data_dir(dataset)).toPandas().set_index("row_id")
+    rows = _fit_rows(dataset).set_index("row_id").loc[got.index]
+    sizes = got["fold"].value_counts()
+    assert len(got) == len(_fit_rows(dataset)) and sizes.max() - sizes.min() <= 1
+    p, y = rows[MODELS].to_numpy(), rows["label"].to_numpy()
+    for fold in range(5):
+        here = (got["fold"] == fold).to_numpy()
+        x, t = p[~here], y[~here]
+        c = np.linalg.solve((x - x.mean(0)).T @ (x - x.mean(0)) + 5 * np.eye(5),
+                            (x - x.mean(0)).T @ (t - t.mean()))
+        ridge = t.mean() + (p[here] - x.mean(0)) @ c
+        np.testing.assert_allclose(got["ridge"][here], ridge, rtol=1e-7)
+        w, _ = _projected_gradient_blend(x, t)
+        np.testing.assert_allclose(got["blend"][here], p[here] @ w, atol=1e-3)
+    np.testing.assert_allclose(got["mix"], 0.6 * got["ridge"] + 0.4 * got["blend"])
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_forecast_error_by_segment_adds_up(spark, dataset):
+    got = ensemble.forecast_error_by_segment(spark, data_dir(dataset)).toPandas()
+    train = duck("""SELECT row_id, Outlet_Size, Item_Outlet_Sales AS sales FROM outlet_train
+                    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) = 1""",
+                 data_dir(dataset))
+    both = train[train["sales"] >= 0].merge(_fit_rows(dataset), on="row_id")
+    totals = got.groupby("segment")[["rows", "actual_sales", "predicted_sales"]].sum()
+    assert len(totals) == 6
+    assert (totals["rows"] == len(both)).all()
+    np.testing.assert_allclose(totals["actual_sales"], both["sales"].sum())
+    np.testing.assert_allclose(totals["predicted_sales"], totals["predicted_sales"].iloc[0])
+    sizes = got[got["segment"] == "Outlet_Size"]
+    want = both.groupby("Outlet_Size", dropna=False)["sales"].sum()
+    np.testing.assert_allclose(sorted(sizes["actual_sales"]), sorted(want))
