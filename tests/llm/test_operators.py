@@ -183,6 +183,36 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         ("a/b/z.py", "LicenseRef-Proprietary", "header"), ("q.py", None, None), (None, None, None)], key=str)
 
 
+def test_licence_notices_in_longer_lines_and_texts(spark):
+    # The holders are made up; the wording is that of the licences.
+    bsd = """Copyright (c) 2020 Foo Inc. All rights reserved.
+        Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice,
+        this list of conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice,
+        this list of conditions and the following disclaimer in the documentation
+        and/or other materials provided with the distribution.
+        """
+    third = """3. Neither the name of Foo Inc. nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission.
+        """
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+    gnu = "GNU {}GENERAL PUBLIC LICENSE\n Version {}\n Everyone is permitted to copy this license document. " + prose(1, 300)
+    cases = [
+        ("// SPDX-License-Identifier: MIT", "MIT"), ("/* SPDX-License-Identifier: MIT OR Apache-2.0 */", "MIT OR Apache-2.0"),
+        ("Copyright (c) 2020 Foo Inc. All rights reserved.", "LicenseRef-Proprietary"),
+        ("Copyright 2021 Jane Doe. Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("This project is released under the MIT License, see the LICENSE file for details.", "MIT"),
+        (prose(2, 90) + " All rights reserved.\n * Released under\n * the MIT License " + prose(3, 90), "MIT"),
+        ("Released under the Foo License.", None), (bsd + end, "BSD-2-Clause"), (bsd + third + end, "BSD-3-Clause"),
+        (gnu.format("", "2, June 1991"), "GPL-2.0"), (gnu.format("", "3, 29 June 2007"), "GPL-3.0"),
+        (gnu.format("LESSER ", "2.1, February 1999") + " the GNU General Public License, version 2, instead", "LGPL-2.1")]
+    files = spark.createDataFrame([(f"{i}/LICENSE", text) for i, (text, _) in enumerate(cases)], "path string, text string")
+    got = {r["path"]: r["licence"] for r in licences.scan_licences(files).collect()}
+    assert [got[f"{i}/LICENSE"] for i in range(len(cases))] == [licence for _, licence in cases]
+
+
 def test_pipeline_keeps_columns(spark):
     import corpus_pipeline
 
