@@ -27,10 +27,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
-    Rows without an id are in no group and stay."""
-    groups = shingle_join.similar_documents(docs.where("doc_id is not null"))
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(
+    Different texts that share an id are documents of their own. Rows without an
+    id are in no group and stay."""
+    rows = docs.where("doc_id is not null").withColumn("_row", F.xxhash64(*docs.columns))
+    groups = shingle_join.similar_documents(rows, key="_row").select("_row", "component_id").distinct()
+    kept = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+            .agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(kept, "_row").dropDuplicates(["_row"]).select(docs.columns).unionByName(
         docs.where("doc_id is null"))
 
 

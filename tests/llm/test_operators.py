@@ -213,6 +213,15 @@ def test_licence_notices_in_longer_lines_and_texts(spark):
     assert [got[f"{i}/LICENSE"] for i in range(len(cases))] == [licence for _, licence in cases]
 
 
+def test_different_texts_with_one_id_are_kept(spark):
+    import corpus_pipeline
+
+    texts = [(1, prose(1, 80)), (1, prose(2, 80)), (2, prose(2, 80)), (3, prose(3, 80)), (3, prose(3, 80))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == sorted([texts[0], texts[1], texts[3]])
+
+
 def test_pipeline_keeps_columns(spark):
     import corpus_pipeline
 
