@@ -208,6 +208,8 @@ def find_captures(index: DataFrame, folder: str, url: str) -> list[dict]:
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
     """Every record that the index lists: page_id, url, payload_bytes,
     payload_digest, record_type, refers_to and payload (null for revisits).
+    A response whose payload has not the length and digest of its headers is
+    an error; a revisit has only the headers.
 
     Index files are read in parallel; the captures are then dealt by
     archive file and read in the order in which they lie there.
@@ -230,8 +232,10 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                     name, opened = file, system.open_input_file(f"{root}/{file}")
                 r = parse_record(gzip.decompress(opened.read_at(length, offset)))
                 warc, revisit = r["warc"], r["warc"]["warc-type"] == "revisit"
-                rows.append((int(warc["warc-record-id"][10:-1]), warc["warc-target-uri"],
-                             int(r["http"]["content-length"]), warc["warc-payload-digest"][5:], warc["warc-type"],
+                size, sha = int(r["http"]["content-length"]), warc["warc-payload-digest"][5:]
+                if not revisit and (len(r["payload"]), digest(r["payload"])) != (size, sha):
+                    raise ValueError(f"{file}: the payload of {warc['warc-record-id']} differs from its headers")
+                rows.append((int(warc["warc-record-id"][10:-1]), warc["warc-target-uri"], size, sha, warc["warc-type"],
                              int(warc["warc-refers-to"][10:-1]) if revisit else None,
                              None if revisit else r["payload"]))
             kinds = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary())

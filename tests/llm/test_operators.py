@@ -1,8 +1,10 @@
 """Operators on small rows made up for the tests, against brute force."""
 
+import gzip
 import os
 import random
 import re
+import tempfile
 
 import numpy as np
 import pytest
@@ -171,6 +173,19 @@ def test_archives_round_trip(spark, tmp_root):
     assert archives.find_captures(index, place, "http://none.example/") == []
 
 
+@pytest.mark.parametrize("written", [b"wrong page", b"whole"])
+def test_archives_with_a_wrong_payload_are_refused(spark, tmp_root, written):
+    # The record is damaged on purpose.
+    folder = tempfile.mkdtemp(dir=tmp_root)
+    raw = gzip.compress(archives._record(7, "http://a.example/", b"whole page", None, "1970-01-01T00:00:00Z").replace(
+        b"whole page", written))
+    with open(f"{folder}/one.warc.gz", "wb") as f:
+        f.write(raw)
+    captures = spark.createDataFrame([("example,a)/", 7, "one.warc.gz", 0, len(raw))], archives.CAPTURE)
+    with pytest.raises(Exception, match="differs from its headers"):
+        archives.read_archives(archives.build_index(captures, folder), folder).collect()
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING", "Licensed under CC BY-NC 4.0."),
              ("a/x.py", prose(1, 20)), ("a/b/c/y.py", None), ("a/b/z.py", "code\nAll rights reserved.\nmore"), ("q.py", ""),
