@@ -79,6 +79,14 @@ def test_similar_documents_match_brute_force(spark):
     assert [(x["n_shingles"], x["component_id"]) for x in got] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_a_shared_notice_brings_no_documents_together():
+    hashes = np.random.default_rng(3).integers(0, 1 << 64, 700, np.uint64)
+    notice = np.sort(hashes[:300])
+    one, other = (shingle_join.signatures(np.sort(np.concatenate([notice, own])), notice)
+                  for own in (hashes[300:500], hashes[500:]))
+    assert not np.intersect1d(one, other).size
+
+
 def test_packing_gives_back_every_token(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
