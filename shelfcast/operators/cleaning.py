@@ -18,18 +18,6 @@ def sentinel_to_null(col: str | Column, value: float = 0) -> Column:
     return F.when(c != F.lit(value), c)
 
 
-def impute_group_mean(df: DataFrame, keys: Sequence[str], col: str,
-                      mean_name: str | None = None) -> DataFrame:
-    """Fill ``col`` from the mean of its present values per key; a key with
-    no value, or a NULL key, leaves the gap. With ``mean_name`` the mean is
-    kept as a column."""
-    name = mean_name or f"_mean_{col}"
-    means = (df.where(F.col(col).isNotNull())
-             .groupBy(*keys).agg(F.avg(col).alias(name)))
-    out = attach(df, means, keys).withColumn(col, F.coalesce(F.col(col), F.col(name)))
-    return out if mean_name else out.drop(name)
-
-
 def impute_group_mode(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """Fill ``col`` with the most frequent value of its key group (counted
     over rows; ties to the smallest value)."""

@@ -43,11 +43,6 @@ def _keys_present(keys: Sequence[str]) -> Column:
     return cond
 
 
-def group_mean(df: DataFrame, keys: Sequence[str], col: str, name: str = "mean") -> DataFrame:
-    """Mean of the present values per key; NULL when a key has none."""
-    return group_stats(df, keys, {name: F.avg(col), "values": F.count(col)})
-
-
 def group_mode(df: DataFrame, keys: Sequence[str], col: str, name: str = "mode") -> DataFrame:
     """Most frequent present value per key, counted over rows; a tie goes to
     the smallest value. Keys without any present value are absent.
@@ -86,15 +81,6 @@ def frequency_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def with_frequency(df: DataFrame, cols: Sequence[str], suffix: str = "_count") -> DataFrame:
-    """Add ``<col>_count``: rows sharing the row's own value of ``col``."""
-    for c in cols:
-        counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(
-            F.count(F.lit(1)).alias(f"{c}{suffix}"))
-        df = attach(df, counts, [c])
-    return df
-
-
 def rmse(df: DataFrame, label: str, pred: str, by: Sequence[str] = ()) -> DataFrame:
     """Root mean squared error over rows where both sides are present."""
     both = df.where(F.col(label).isNotNull() & F.col(pred).isNotNull())

@@ -7,6 +7,7 @@ from . import approx, clean, ensemble, features, matrix, modeling, repair, targe
 JOBS = {
     "load_training_extract": clean.load_training_extract,
     "load_scoring_extract": clean.load_scoring_extract,
+    "load_csv_extracts": clean.load_csv_extracts,
     "merge_training_corrections": clean.merge_training_corrections,
     "combine_train_and_score": clean.combine_train_and_score,
     "training_row_quality_report": clean.training_row_quality_report,

@@ -11,7 +11,8 @@ from ..functions.scalars import FAT_LABELS, map_values
 from ..session import materialize, run_dir
 from ..sources import extracts as X
 from ..sources.corrections import merge_deliveries, version_table
-from ..sources.schemas import ROW_COLUMNS, TARGET
+from ..sources.csv_files import read_csv
+from ..sources.schemas import ITEM_COLUMNS, ROW_COLUMNS, SCORE_SCHEMA, TARGET, TRAIN_SCHEMA
 from .sql_common import CLEAN_ROWS_CTE
 
 FEATURE_COUNT = 56
@@ -60,6 +61,16 @@ SELECT row_id, Item_Identifier, Item_Weight, Item_Fat_Content, Item_Visibility,
 FROM score_rows"""
 
 
+def load_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean training and scoring rows from the extracts as they are
+    delivered: ``outlet_train.csv`` and ``outlet_score.csv`` in ``data_dir``,
+    each a headered CSV file or a folder of them."""
+    train = X.latest_rows(read_csv(spark, f"{data_dir}/outlet_train.csv", TRAIN_SCHEMA))
+    score = X.latest_rows(read_csv(spark, f"{data_dir}/outlet_score.csv", SCORE_SCHEMA))
+    rows = X.stack_rows(train.where(X.valid_sales()), score)
+    return rows.select("row_id", "is_train", *ITEM_COLUMNS, TARGET, "loaded_at")
+
+
 CORRECTIONS_CUTOFF = datetime(2026, 2, 15, tzinfo=timezone.utc)
 
 

@@ -58,6 +58,11 @@ def latest_delivery(df: DataFrame, key: str = KEY, order: str = LOADED_AT) -> Da
             .where(F.col("_rank") == 1).drop("_rank"))
 
 
+def latest_rows(deliveries: DataFrame) -> DataFrame:
+    """Latest delivery per row_id of raw deliveries, NaN normalised."""
+    return latest_delivery(nan_to_null(deliveries))
+
+
 def valid_sales(col: str = TARGET) -> Column:
     """A usable training target: a number >= 0 (NULL and NaN are not)."""
     return F.col(col).isNotNull() & (F.col(col) >= 0)
@@ -65,7 +70,7 @@ def valid_sales(col: str = TARGET) -> Column:
 
 def training_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest delivery per training row_id, NaN normalised, unfiltered."""
-    return latest_delivery(nan_to_null(read_table(spark, data_dir, "outlet_train")))
+    return latest_rows(read_table(spark, data_dir, "outlet_train"))
 
 
 def clean_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,15 +83,9 @@ def quarantine_reason() -> Column:
             .when(F.col(TARGET) < 0, F.lit("negative_sales")))
 
 
-def quarantined_training(latest: DataFrame) -> DataFrame:
-    """Latest deliveries that fail the sales rule, with the reason."""
-    return (latest.where(~valid_sales())
-            .withColumn("reason", quarantine_reason()))
-
-
 def clean_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring rows: one per row_id (repeated deliveries are identical)."""
-    return latest_delivery(nan_to_null(read_table(spark, data_dir, "outlet_score")))
+    return latest_rows(read_table(spark, data_dir, "outlet_score"))
 
 
 def stack_rows(train: DataFrame, score: DataFrame, target: str = TARGET) -> DataFrame:
@@ -113,21 +112,6 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             missing: tuple[str, ...] = ("", "NA", "null", "NaN", "nan")) -> DataFrame:
-    """Read a headered CSV with a declared schema.
-
-    Cells are read as text first so that every missing marker in
-    ``missing`` becomes NULL before the typed cast.
-    """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.schema(text_schema).option("header", True).csv(path)
-    return raw.select([
-        F.when(F.col(f.name).isin(list(missing)), F.lit(None))
-        .otherwise(F.col(f.name)).cast(f.dataType).alias(f.name)
-        for f in schema.fields])
-
-
 def write_predictions(df: DataFrame, path: str) -> None:
     """Write a headered CSV (a folder of part files), replacing old output."""
     df.write.mode("overwrite").option("header", True).csv(path)

@@ -8,7 +8,6 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfcast.functions import scalars as S
 from shelfcast.operators.encoding import assign_folds, label_encode, standardize
@@ -136,20 +135,6 @@ def test_nan_becomes_null(spark):
     assert got[0]["a"] is None and got[1]["a"] == 2.0
 
 
-def test_csv_round_trip(spark, tmp_root):
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("x", T.DoubleType()),
-                           T.StructField("s", T.StringType())])
-    df = spark.createDataFrame([(1, 1.5, "a"), (2, None, None), (3, -0.25, "NA text")], schema)
-    path = f"{tmp_root}/csv_round_trip"
-    X.write_predictions(df, path)
-    back = X.read_csv(spark, path, schema).orderBy("id").collect()
-    assert [tuple(r) for r in back] == [(1, 1.5, "a"), (2, None, None), (3, -0.25, "NA text")]
-    raw = X.read_csv(spark, path, T.StructType([T.StructField("id", T.LongType()),
-                                                T.StructField("x", T.StringType()),
-                                                T.StructField("s", T.StringType())]))
-    assert raw.where("x IS NULL").count() == 1
-
-
 def test_merge_is_idempotent(spark):
     t0 = datetime(2026, 1, 5)
     rows = [(1, 10.0, t0), (2, 20.0, t0), (2, 20.0, t0)]
