@@ -1,9 +1,9 @@
-"""Seeded random search of boosted-tree parameters.
+"""Seeded random search of boosted-tree settings.
 
-Each trial draws parameters from the search space with a seeded generator
-and is scored by the mean held-out RMSE over k folds, each fold fitted
-with early stopping. Trials and folds are independent Spark jobs and run
-from a pool of driver threads. The whole trial table is returned.
+Each trial draws settings from the search space with a seeded generator and is
+scored by the mean held-out RMSE over k folds, each fold fitted with early
+stopping. Trials and folds are independent Spark jobs and run from a pool of
+driver threads.
 """
 
 from __future__ import annotations
@@ -11,16 +11,16 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .boosting import best_round, gbt_tuned
+from .boosting import Booster, boost
 from .crossfit import with_folds
 from .presets import TUNING_SPACE, Preset
 
 
-def sample_trials(n: int, seed: int) -> list[dict]:
+def sample_trials(n: int, seed: int) -> list[Booster]:
     rng = np.random.default_rng(seed)
     trials = []
     for _ in range(n):
@@ -32,36 +32,27 @@ def sample_trials(n: int, seed: int) -> list[dict]:
                 t[name] = float(np.exp(rng.uniform(np.log(lo), np.log(hi))))
             else:
                 t[name] = float(rng.uniform(lo, hi))
-        trials.append(t)
+        trials.append(Booster(**t))
     return trials
 
 
-def tune(data: DataFrame, preset: Preset, seed: int = 42) -> tuple[DataFrame, dict]:
-    """Return the trial table (trial, parameters, rounds, cv_rmse, best) and
-    the best parameters."""
-    spark: SparkSession = data.sparkSession
+def tune(data: DataFrame, preset: Preset, seed: int = 42) -> tuple[DataFrame, Booster]:
+    """The trial table (trial, settings, mean rounds kept, cv_rmse, best) and the
+    best settings; a tie goes to the earlier trial."""
     folded = materialize(with_folds(data.where("is_train"), preset.tune_folds, seed))
     trials = sample_trials(preset.tune_trials, seed)
-    jobs = [(i, f) for i in range(len(trials)) for f in range(preset.tune_folds)]
 
-    def score(job):
-        i, f = job
-        train = folded.where(F.col("fold") != f)
-        valid = folded.where(F.col("fold") == f)
-        model = gbt_tuned(trials[i], preset.tree_memory_mb)(seed, preset.tune_rounds).fit(train)
-        curve = model.evaluateEachIteration(valid, "squared")
-        keep = best_round(curve, preset.tune_patience)
-        return i, f, keep, float(np.sqrt(curve[keep - 1]))
+    def score(job: tuple[int, int]) -> tuple[int, float]:
+        trial, fold = job
+        got = boost(folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold), trials[trial], seed,
+                    preset.tune_rounds, preset.tune_patience, preset.chunk, preset.tree_memory_mb)
+        return got.kept, got.rmse
 
+    jobs = [(i, f) for i in range(len(trials)) for f in range(preset.tune_folds)]
     with ThreadPoolExecutor(max_workers=preset.parallelism) as pool:
-        results = list(pool.map(score, jobs))
-    rows = []
-    for i, t in enumerate(trials):
-        mine = [r for r in results if r[0] == i]
-        rows.append((i, *[float(t[k]) for k in TUNING_SPACE],
-                     int(np.mean([r[2] for r in mine])), float(np.mean([r[3] for r in mine]))))
-    best_i = min(rows, key=lambda r: r[-1])[0]
-    schema = ("trial int, " + ", ".join(f"{k} double" for k in TUNING_SPACE)
-              + ", rounds int, cv_rmse double")
-    table = spark.createDataFrame(rows, schema).withColumn("best", F.col("trial") == best_i)
-    return table, trials[best_i]
+        scores = np.array(list(pool.map(score, jobs))).reshape(len(trials), preset.tune_folds, 2).mean(1)
+    best = int(scores[:, 1].argmin())
+    rows = [(i, *[float(getattr(t, c)) for c in TUNING_SPACE], float(kept), float(rmse), i == best)
+            for i, (t, (kept, rmse)) in enumerate(zip(trials, scores))]
+    schema = f"trial int, {', '.join(f'{c} double' for c in TUNING_SPACE)}, rounds double, cv_rmse double, best boolean"
+    return data.sparkSession.createDataFrame(rows, schema), trials[best]

@@ -133,7 +133,7 @@ def row_bytes(schema: T.StructType) -> Column:
 
 
 def materialize_measured(df: DataFrame, name: str = "stage",
-                         parts: tuple[str, list[str]] | None = None
+                         parts: tuple[str, list[str]] | None = None, path: str | None = None
                          ) -> tuple[DataFrame, TableSize | dict[str, TableSize]]:
     """:func:`materialize` that also returns the table's exact row count and
     row bytes, collected while the table is written: no second pass over
@@ -143,9 +143,10 @@ def materialize_measured(df: DataFrame, name: str = "stage",
 
     With ``parts = (column, values)`` the size of each part of the table
     (rows where ``column`` equals a value) is returned instead, as a dict.
+    ``path`` names the folder to write when the table is to be kept.
     """
     spark = df.sparkSession
-    path = run_dir(spark, name)
+    path = path or run_dir(spark, name)
     seen = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
     width = row_bytes(df.schema)
     metrics = [F.count(F.lit(1)).alias("_rows"),

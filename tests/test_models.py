@@ -2,15 +2,21 @@
 synthetic regression tables built here (a planted linear signal plus
 noise), checked by properties and held-out accuracy."""
 
+import tempfile
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from shelfcast.ensemble.stacking import simplex_least_squares
-from shelfcast.models.boosting import best_round, early_stopped_fit, gbt_binned
-from shelfcast.models.crossfit import cross_fit, multi_seed
+from shelfcast.models.boosting import BINNED, Booster, best_round, boost, grow_forest
+from shelfcast.models.crossfit import Model, cross_fit, plain
 from shelfcast.models.network import NeuralRegressor
+from shelfcast.models.presets import TUNING_SPACE, Preset
+from shelfcast.models.store import FitStore
+from shelfcast.models.tuning import tune
 
 
 def _table(spark, n=1200, seed=3, scoring=200):
@@ -28,23 +34,55 @@ def _rmse(pdf):
     return float(np.sqrt(np.mean((pdf["prediction"] - pdf["label"]) ** 2)))
 
 
+LINEAR = plain("linear", lambda seed: LinearRegression())
+
+
 def test_cross_fit_gives_one_prediction_per_row(spark):
-    data = _table(spark)
-    out = cross_fit(data, lambda s: LinearRegression(), k=5, seed=42).toPandas()
+    out = cross_fit(_table(spark), LINEAR, [42]).by_row().toPandas()
     assert len(out) == 1400 and out["row_id"].is_unique
-    labels = data.select("row_id", "label").toPandas()
-    train = out[out["is_train"]].merge(labels, on="row_id")
+    train = out[out["is_train"]]
     assert _rmse(train) < 0.2 < train["label"].std()
 
 
-def test_multi_seed_report(spark):
-    data = _table(spark)
-    avg, report = multi_seed(data, lambda s: LinearRegression(), [42, 123], k=3)
-    rep = report.toPandas()
-    assert sorted(rep["seed"].dropna().astype(int).tolist()) == [42, 123]
-    assert rep["seed"].isna().sum() == 1
-    assert (rep["oof_rmse"] < 0.2).all()
-    assert avg.count() == 1400
+def test_scores_per_seed_and_of_the_average(spark):
+    fits = cross_fit(_table(spark), LINEAR, [42, 123], k=3)
+    scores = fits.scores().toPandas().set_index("seed")
+    assert sorted(scores.index) == ["123", "42", "average"] and (scores["rows"] == 1200).all()
+    train = fits.by_row().where("is_train").toPandas()
+    assert scores.loc["average", "rmse"] == pytest.approx(_rmse(train))
+    assert scores.loc["average", "rmse"] <= scores.loc[["42", "123"], "rmse"].mean() < 0.2
+
+
+def test_a_stopped_run_goes_on_from_its_finished_fits(spark, tmp_root):
+    data, path, calls = _table(spark, n=300, scoring=20), tempfile.mkdtemp(dir=tmp_root), []
+
+    def model(last: int, settings: str = "") -> Model:
+        def fit(train, held_out, seed):
+            calls.append(seed)
+            if len(calls) > last:
+                raise KeyboardInterrupt("stopped for the test")
+            return LinearRegression().fit(train)
+        return Model("linear", fit, settings)
+
+    with pytest.raises(KeyboardInterrupt):
+        cross_fit(data, model(4), [1, 2], 3, FitStore(spark, path), parallelism=1)
+    calls.clear()
+    store = FitStore(spark, path)
+    fits = cross_fit(data, model(99), [1, 2], 3, store, parallelism=2)
+    assert calls == [2, 2]
+    report = store.report([fits.key]).toPandas().sort_values(["seed", "fold"])
+    assert report["resumed"].tolist() == [True] * 4 + [False] * 2
+    assert report.groupby("seed")["rows"].sum().tolist() == [300, 300] and set(report["fold"]) == {0, 1, 2}
+    whole = cross_fit(data, LINEAR, [1, 2], 3).by_row().toPandas().set_index(["is_train", "row_id"]).sort_index()
+    resumed = fits.by_row().toPandas().set_index(["is_train", "row_id"]).sort_index()
+    np.testing.assert_allclose(resumed["prediction"], whole["prediction"])
+
+    # Other rows or settings use no stored fit; another order of the rows uses all.
+    for rows, settings, fitted in [(data.where("row_id <> 7"), "", 6), (data, "other", 6),
+                                   (data.repartition(5).orderBy("b"), "", 0)]:
+        calls.clear()
+        cross_fit(rows, model(99, settings), [1, 2], 3, FitStore(spark, path))
+        assert len(calls) == fitted
 
 
 def test_best_round_patience():
@@ -54,13 +92,53 @@ def test_best_round_patience():
     assert best_round([1.0], patience=1) == 1
 
 
-def test_early_stopped_booster_beats_constant(spark):
-    data = _table(spark, n=600, scoring=50)
-    fit = early_stopped_fit(gbt_binned, max_rounds=6, patience=2)
-    out = cross_fit(data, None, k=3, seed=1, fit_fold=fit).toPandas()
-    labels = data.select("row_id", "label").toPandas()
-    train = out[out["is_train"]].merge(labels, on="row_id")
-    assert _rmse(train) < train["label"].std()
+def test_boosting_in_chunks_stops_and_keeps_the_best_round(spark):
+    data = _table(spark, n=700, scoring=0)
+    train, held_out = data.where("row_id % 3 > 0"), data.where("row_id % 3 = 0")
+    fast = Booster(step=0.7, depth=4, min_rows=1, features=0.7, rows=0.8)
+    got = boost(train, held_out, fast, seed=5, max_rounds=200, patience=4, chunk=3)
+    assert got.kept <= len(got.errors) <= got.kept + 4 + 3 < 200
+    assert min(got.errors) == got.errors[got.kept - 1]
+    assert got.model.getNumTrees == got.kept + 1
+    # The joined model makes the predictions whose errors decided.
+    assert _rmse(got.model.transform(held_out).toPandas()) == pytest.approx(got.rmse)
+    assert got.rmse < 0.5 * held_out.toPandas()["label"].std()
+    # Chunks only set when errors are read; they change no tree.
+    whole = boost(train, held_out, fast, seed=5, max_rounds=5, patience=9, chunk=5)
+    assert whole.errors == pytest.approx(got.errors[:5])
+
+
+def test_boosting_starts_from_the_mean(spark):
+    data = _table(spark, n=100, scoring=0)
+    got = boost(data, data, replace(BINNED, step=0.0), seed=1, max_rounds=1, patience=1)
+    assert got.model.transform(data).toPandas()["prediction"].to_numpy() == pytest.approx(
+        data.toPandas()["label"].mean())
+
+
+def test_forest_parts_average_to_the_mean_of_all_trees(spark, tmp_root):
+    data = _table(spark, n=400, scoring=30)
+    forest = grow_forest(data.where("is_train"), trees=7, seed=3, part_trees=3, depth=6)
+    *parts, _ = forest.stages
+    trees = [tree for part in parts for tree in part.trees]
+    assert [p.getNumTrees for p in parts] == [3, 3, 1]
+    out = forest.transform(data)
+    assert out.columns == [*data.columns, "prediction"]
+    rows = out.collect()
+    for row in rows[::40]:
+        assert row["prediction"] == pytest.approx(np.mean([t.predict(row["features"]) for t in trees]))
+
+
+def test_tuning_is_seeded_and_names_the_best_trial(spark):
+    data = _table(spark, n=200, scoring=0)
+    preset = Preset(tune_rounds=3, tune_patience=2, tune_trials=3, tune_folds=2, chunk=3)
+    table, best = tune(data, preset)
+    rows = table.orderBy("trial").collect()
+    assert len(rows) == 3 and [r["best"] for r in rows].count(True) == 1
+    top = min(rows, key=lambda r: r["cv_rmse"])
+    assert top["best"] and [getattr(best, c) for c in TUNING_SPACE] == [top[c] for c in TUNING_SPACE]
+    for r in rows:
+        assert all(low <= r[c] <= high for c, (low, high, _) in TUNING_SPACE.items())
+    assert tune(data, preset)[1] == best
 
 
 def test_simplex_solver_matches_brute_force():
