@@ -16,12 +16,18 @@ from ..session import materialize
 
 
 _shipped: set[str] = set()
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
     """``df.mapInArrow`` after handing this package's source to the
-    executors, once per application, so that they need not have it installed."""
+    executors, once per application, so that they need not have it installed.
+
+    Batches are held to 16 MB unless the session sets a bound of its own: long
+    texts are several times as large once they are Python strings."""
     context = df.sparkSession.sparkContext
+    if not df.sparkSession.conf.get(BATCH_BYTES, ""):
+        df.sparkSession.conf.set(BATCH_BYTES, "16m")
     if context.applicationId not in _shipped:
         package = Path(__file__).parents[1]
         archive = f"{tempfile.mkdtemp()}/{package.name}.zip"
