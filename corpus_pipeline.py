@@ -20,9 +20,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop texts that are in none of the languages of the collection: without
     letters, or unlike every language's model."""
     model = language.train_language_model(docs)
-    others = tuple(c for c in docs.columns if c != "doc_id")
-    found = language.label_languages(docs.select("doc_id", F.struct(*others).alias("row"), "text"), model, keep=("row",))
-    return found.where("not rejected").select("doc_id", "row.*").select(docs.columns)
+    # Numbered names, as a column may have the name of one that labelling adds.
+    others = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    found = language.label_languages(docs.withColumnsRenamed(others), model, keep=("text", *others.values()))
+    return found.where("not rejected").withColumnsRenamed({n: c for c, n in others.items()}).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
