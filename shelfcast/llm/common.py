@@ -26,7 +26,7 @@ def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
     Batches are held to 16 MB unless the session sets a bound of its own: long
     texts are several times as large once they are Python strings."""
     context = df.sparkSession.sparkContext
-    if not df.sparkSession.conf.get(BATCH_BYTES, ""):
+    if not df.sparkSession.conf.get(BATCH_BYTES, None):
         df.sparkSession.conf.set(BATCH_BYTES, "16m")
     if context.applicationId not in _shipped:
         package = Path(__file__).parents[1]
