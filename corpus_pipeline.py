@@ -23,7 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     # Numbered names, as a column may have the name of one that labelling adds.
     others = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
     found = language.label_languages(docs.withColumnsRenamed(others), model, keep=("text", *others.values()))
-    return found.where("not rejected").withColumnsRenamed({n: c for c, n in others.items()}).select(docs.columns)
+    return found.where("not rejected").select([F.col(others.get(c, c)).alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
