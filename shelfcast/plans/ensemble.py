@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..ensemble.stacking import (cap_predictions, complete_rows, final_mix, fit_blend_weights,
@@ -106,18 +108,35 @@ SELECT quantile_cont(label, 0.999) AS q_label,
 FROM o WHERE label IS NOT NULL"""
 
 
+@dataclass(frozen=True)
+class Ensemble:
+    """Fitted level two: blend weights, the ridge stack and the sales cap."""
+
+    weights: dict[str, float]
+    intercept: float
+    coefficients: dict[str, float]
+    cap: float
+
+    @classmethod
+    def fit(cls, oof: DataFrame, models: Sequence[str] = tuple(MODELS)) -> Ensemble:
+        """From out-of-fold predictions: ``label`` and a column per model."""
+        weights, _ = fit_blend_weights(oof, models, "label")
+        intercept, coefficients, _ = fit_ridge(oof, models, "label")
+        return cls(weights, intercept, coefficients, label_cap(oof)[1])
+
+    def sales(self) -> Column:
+        """60% ridge + 40% blend on the log scale, back to sales and clipped to
+        [0, cap]; NULL where a model's prediction is."""
+        return cap_predictions(final_mix(ridge_predict(self.intercept, self.coefficients),
+                                         weighted_sum(self.weights), RIDGE_SHARE), self.cap)
+
+
 def forecast_table(oof: DataFrame, preds: DataFrame, score_rows: DataFrame,
-                   models: list[str] = MODELS) -> DataFrame:
-    """Final sales prediction per scoring row: 60% ridge + 40% blend on the
-    log scale, back to sales and clipped to [0, cap]; NULL without a
-    complete prediction row. ``oof`` carries ``label`` and the model
-    columns, ``preds`` the model columns of scoring rows."""
-    weights, _ = fit_blend_weights(oof, models, "label")
-    b, coefs, _ = fit_ridge(oof, models, "label")
-    _, cap, _ = label_cap(oof)
-    mixed = preds.select("row_id", cap_predictions(
-        final_mix(ridge_predict(b, coefs), weighted_sum(weights), RIDGE_SHARE), cap)
-        .alias("Item_Outlet_Sales"))
+                   models: Sequence[str] = tuple(MODELS)) -> DataFrame:
+    """Final sales prediction per scoring row, NULL without a complete
+    prediction row. ``oof`` carries ``label`` and the model columns, ``preds``
+    the model columns of scoring rows."""
+    mixed = preds.select("row_id", Ensemble.fit(oof, models).sales().alias("Item_Outlet_Sales"))
     return score_rows.select("row_id", "Item_Identifier", "Outlet_Identifier").join(
         mixed, "row_id", "left")
 

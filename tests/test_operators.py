@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.functions import scalars as S
+from shelfcast.operators.cleaning import column_medians
 from shelfcast.operators.encoding import assign_folds, label_encode, standardize
 from shelfcast.operators.groups import distinct_count, group_mode
 from shelfcast.operators.positions import group_quantile, ordered_positions, percentile_rank
@@ -182,3 +183,15 @@ def test_measured_stage_counts_rows_and_row_bytes(spark):
     assert checked_broadcast(df)[1]
     assert not checked_broadcast(df, max_rows=3)[1]
     assert not checked_broadcast(df, max_bytes=size.bytes - 1)[1]
+
+
+@pytest.mark.parametrize("rows", [0, 1, 2, 7, 40_001])
+def test_medians_of_many_columns(spark, rows):
+    rng = np.random.default_rng(rows)
+    pdf = pd.DataFrame({"even": rng.normal(size=rows), "tied": rng.integers(0, 3, rows).astype(float),
+                        "gaps": np.where(rng.random(rows) < 0.6, np.nan, rng.exponential(size=rows)),
+                        "same": np.full(rows, 2.5), "none": np.full(rows, np.nan)})
+    table = X.nan_to_null(spark.createDataFrame(pdf, "even double, tied double, gaps double, same double, none double"))
+    got = column_medians(table.repartition(5), list(pdf))
+    for c in pdf:
+        assert got[c] == (None if pdf[c].isna().all() else pytest.approx(pdf[c].median(), rel=1e-15)), c
