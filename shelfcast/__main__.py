@@ -1,7 +1,7 @@
 """Run one batch job: ``python -m shelfcast JOB DATA_DIR [--output PATH]``.
 
 Without ``--output`` the first rows are shown; with it the result is
-written as parquet (replacing earlier output at that path).
+written as parquet to a path that does not exist yet.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=args.master, conf=conf)
     result = JOBS[args.job](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalars import FAT_LABELS, map_values
-from ..session import materialize, run_dir
+from ..session import materialize
 from ..sources import extracts as X
 from ..sources.corrections import merge_deliveries, version_table
 from ..sources.csv_files import read_csv
 from ..sources.schemas import ITEM_COLUMNS, ROW_COLUMNS, SCORE_SCHEMA, TARGET, TRAIN_SCHEMA
+from ..sources.versions import current, replace_table, table_dir
 from .sql_common import CLEAN_ROWS_CTE
 
 FEATURE_COUNT = 56
@@ -21,23 +22,24 @@ TRAIN_OUTPUT = ROW_COLUMNS + [TARGET, "loaded_at"]
 SCORE_OUTPUT = ROW_COLUMNS + ["loaded_at"]
 
 
-def load_training_extract(spark: SparkSession, data_dir: str, table_path: str | None = None,
-                          quarantine_path: str | None = None) -> DataFrame:
-    """Write the clean training table and the quarantine; return the table.
+def load_training_extract(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the clean training table with its quarantine; return the table.
 
     The extract is read with its declared schema, NaN becomes NULL, each
     row_id keeps its latest delivery, and latest deliveries with missing or
-    negative sales go to the quarantine with their reason. Both writes
-    replace earlier tables at the same paths.
+    negative sales go to the quarantine with their reason. One write makes both,
+    in folders by ``reason``, and replaces what an earlier run left at ``path``
+    (by default one place per data folder).
     """
-    base = table_path or run_dir(spark, "clean_training")
-    quarantine_path = quarantine_path or f"{base}_quarantine"
-    latest = X.training_latest(spark, data_dir)
-    # One pass decides validity for every row; both outputs read it.
-    staged = materialize(latest.withColumn("_reason", X.quarantine_reason()))
-    X.write_table(staged.where(F.col("_reason").isNotNull())
-                  .withColumnRenamed("_reason", "reason"), quarantine_path)
-    return X.write_table(staged.where(F.col("_reason").isNull()).select(*TRAIN_OUTPUT), base)
+    path = path or table_dir(spark, data_dir, "clean_training")
+    rows = X.training_latest(spark, data_dir).select(*TRAIN_OUTPUT, X.quarantine_reason().alias("reason"))
+    return replace_table(rows, path, partition_by="reason").where("reason IS NULL").drop("reason")
+
+
+def quarantined_training(spark: SparkSession, path: str) -> DataFrame:
+    """The latest deliveries that :func:`load_training_extract` kept out of the
+    table at ``path``, with their ``reason``."""
+    return spark.read.parquet(current(spark, path)).where("reason IS NOT NULL")
 
 
 LOAD_TRAINING_EXTRACT_SQL = CLEAN_ROWS_CTE + """
@@ -47,11 +49,11 @@ SELECT row_id, Item_Identifier, Item_Weight, Item_Fat_Content, Item_Visibility,
 FROM train_rows"""
 
 
-def load_scoring_extract(spark: SparkSession, data_dir: str,
-                         table_path: str | None = None) -> DataFrame:
-    """Write the clean scoring table (one row per row_id); return it."""
-    path = table_path or run_dir(spark, "clean_scoring")
-    return X.write_table(X.clean_scoring(spark, data_dir).select(*SCORE_OUTPUT), path)
+def load_scoring_extract(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the clean scoring table (one row per row_id) in place of that of an
+    earlier run; return it."""
+    return replace_table(X.clean_scoring(spark, data_dir).select(*SCORE_OUTPUT),
+                         path or table_dir(spark, data_dir, "clean_scoring"))
 
 
 LOAD_SCORING_EXTRACT_SQL = CLEAN_ROWS_CTE + """
@@ -76,18 +78,18 @@ CORRECTIONS_CUTOFF = datetime(2026, 2, 15, tzinfo=timezone.utc)
 
 def merge_training_corrections(spark: SparkSession, data_dir: str,
                                cutoff: datetime = CORRECTIONS_CUTOFF,
-                               table_root: str | None = None) -> DataFrame:
+                               path: str | None = None) -> DataFrame:
     """Build the base table from deliveries before ``cutoff``, upsert the
     later deliveries into it by row_id (newest wins) and report per row_id
     the kept sales, its delivery time, the number of distinct deliveries and
     whether the later batch replaced an earlier delivery.
     """
-    root = table_root or run_dir(spark, "training_corrections")
+    path = path or table_dir(spark, data_dir, "training_corrections")
     deliveries = X.nan_to_null(X.read_table(spark, data_dir, "outlet_train"))
     before = deliveries.where(F.col("loaded_at") < F.lit(cutoff))
     after = deliveries.where(F.col("loaded_at") >= F.lit(cutoff))
-    base = X.write_table(version_table(before), f"{root}/base")
-    merged = X.write_table(merge_deliveries(base, after), f"{root}/merged")
+    base = materialize(version_table(before), "base")
+    merged = replace_table(merge_deliveries(base, after), path)
     return merged.select("row_id", TARGET, "loaded_at",
                          "versions", "updated")
 

@@ -16,9 +16,10 @@ from ..ensemble.stacking import (cap_predictions, complete_rows, final_mix, fit_
 from ..functions.scalars import prefix
 from ..operators.encoding import assign_folds
 from ..operators.positions import group_quantile
-from ..session import materialize, run_dir
+from ..session import materialize
 from ..sources import extracts as X
 from ..sources.schemas import MODELS
+from ..sources.versions import replace_csv, table_dir
 from .sql_common import CLEAN_ROWS_CTE, NAN_TO_NULL
 
 log = logging.getLogger(__name__)
@@ -150,12 +151,11 @@ def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_forecast_file(spark: SparkSession, data_dir: str, path: str | None = None
                         ) -> DataFrame:
-    """Write the headered prediction CSV (item, outlet, sales), replacing old
-    output, and return the prediction table with row ids."""
+    """Write the headered prediction CSV (item, outlet, sales) in place of that of
+    an earlier run, and return the prediction table with row ids."""
     table = materialize(forecast(spark, data_dir))
-    X.write_predictions(table.select("Item_Identifier", "Outlet_Identifier",
-                                     "Item_Outlet_Sales"),
-                        path or run_dir(spark, "forecast_csv"))
+    replace_csv(table.select("Item_Identifier", "Outlet_Identifier", "Item_Outlet_Sales"),
+                path or table_dir(spark, data_dir, "forecast_csv"))
     return table
 
 

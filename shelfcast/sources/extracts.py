@@ -103,15 +103,3 @@ def stack_rows(train: DataFrame, score: DataFrame, target: str = TARGET) -> Data
 def all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean training and scoring rows stacked, the input of feature jobs."""
     return stack_rows(clean_training(spark, data_dir), clean_scoring(spark, data_dir))
-
-
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as parquet at ``path``, replacing the previous table there,
-    and return the written table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def write_predictions(df: DataFrame, path: str) -> None:
-    """Write a headered CSV (a folder of part files), replacing old output."""
-    df.write.mode("overwrite").option("header", True).csv(path)

@@ -10,6 +10,7 @@ from shelfcast.operators.encoding import assign_folds
 from shelfcast.plans import forecasting, modeling
 from shelfcast.plans.ensemble import label_cap
 from shelfcast.sources import extracts as X
+from shelfcast.sources.versions import current
 
 from .conftest import data_dir
 
@@ -70,7 +71,7 @@ def test_the_whole_job_writes_every_scoring_row(spark, tmp_root):
     folder, out = data_dir("sf0.001"), tempfile.mkdtemp(dir=tmp_root)
     table = modeling.predict_sales(spark, folder, TINY, f"{out}/sales", f"{out}/fits").toPandas()
     assert len(table) == X.clean_scoring(spark, folder).count() and table["Item_Outlet_Sales"].notna().all()
-    written = spark.read.option("header", True).csv(f"{out}/sales")
+    written = spark.read.option("header", True).csv(current(spark, f"{out}/sales"))
     assert written.columns == ["Item_Identifier", "Outlet_Identifier", "Item_Outlet_Sales"]
     assert written.count() == len(table)
     # The stored fits serve the score report.
