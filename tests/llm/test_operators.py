@@ -256,3 +256,18 @@ def test_pipeline_keeps_columns(spark):
             assert out.dtypes == docs.dtypes
             docs = spark.createDataFrame(out.collect(), docs.schema)
     assert out.count() > 0
+
+
+def test_unrelated_long_documents_are_told_apart_by_sketches():
+    r = np.random.default_rng(3)
+    sets = [np.unique(r.integers(0, 1 << 63, n, np.uint64)) for n in (900, 1000, 2500, 3000, 40)]
+    near = np.union1d(sets[2][50:], r.integers(0, 1 << 63, 50, np.uint64))
+    levels, top = shingle_join.folded([shingle_join.parity_bits(s, 2048) for s in [*sets, near]])
+    assert list(top) == [1, 1, 2, 2, 0, 2]
+
+    def may_link(i: int, j: int) -> bool:
+        n = len([*sets, near][i]) + len([*sets, near][j])
+        return all(7 * int(np.bitwise_count(levels[k][i] ^ levels[k][j]).sum()) <= n for k in range(min(top[i], top[j]) + 1))
+
+    assert may_link(2, 5)
+    assert not may_link(0, 1) and not may_link(2, 3) and not may_link(0, 4)
