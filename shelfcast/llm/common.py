@@ -36,7 +36,13 @@ def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
                 z.write(path, path.relative_to(package.parent))
         context.addPyFile(archive)
         _shipped.add(context.applicationId)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # Workers are used again: what this task has freed goes back to the machine.
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
 
 
 def batch_rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:

@@ -41,14 +41,16 @@ class _Words(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MAX_CACHED_WORDS:
             for old in list(islice(self, MAX_CACHED_WORDS // 2)):
                 del self[old]
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = out = np.array(ids, "<u4").tobytes()
+        self[word] = out = self.ids(word)
         return out
 
 
@@ -57,7 +59,14 @@ def _encoder(vocabulary: str):
     import regex
 
     split, words = regex.compile(SPLIT).findall, _Words(vocabulary)
-    return lambda text: b"".join(map(words.__getitem__, split(text)))
+
+    def encode(text: str) -> bytes:
+        # Tokens such as an end-of-text mark are no words: the tokenizer finds them.
+        if any(token in text for token in words.added):
+            return words.ids(text)
+        return b"".join(map(words.__getitem__, split(text)))
+
+    return encode
 
 
 class Packer:

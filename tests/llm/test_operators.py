@@ -271,3 +271,16 @@ def test_unrelated_long_documents_are_told_apart_by_sketches():
 
     assert may_link(2, 5)
     assert not may_link(0, 1) and not may_link(2, 3) and not may_link(0, 4)
+
+
+def test_token_ids_are_the_tokenizers_own():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    encode, tokenizer, r = packing._encoder(vocabulary), Tokenizer.from_str(vocabulary), random.Random(8)
+    parts = [" ", " ", "\n", "\t", " ", "\x1c", "'s", "a", "bc", "É", "12", "½", "!?", "<|endoftext|>", "<|end", "漢字", "_"]
+    for _ in range(3000):
+        text = "".join(r.choices(parts, k=r.randint(0, 9)))
+        want = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode(text), "<u4").tolist() == want, text
