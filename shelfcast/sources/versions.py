@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 
-RECORD = "made_at long, version string"
+RECORD = "number long, version string"
 
 
 def table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -28,12 +28,13 @@ def table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{shared_dir(spark)}/shelfcast/tables/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}/{name}"
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+def publish(spark: SparkSession, path: str, write: Callable[[str], None], number: int | None = None) -> str:
     """Let ``write`` make a new version of the table at ``path`` in the folder it
-    is given, then make that version the current one; returns its folder."""
+    is given, then make that version the current one; returns its folder. The version
+    with the greatest ``number`` is current, by default the time."""
     version = f"{path}/version-{uuid.uuid4().hex}"
     write(version)
-    spark.createDataFrame([(time.time_ns(), version)], RECORD).coalesce(1).write.parquet(
+    spark.createDataFrame([(time.time_ns() if number is None else number, version)], RECORD).coalesce(1).write.parquet(
         f"{path}/versions/{uuid.uuid4().hex}")
     return version
 
@@ -42,14 +43,18 @@ def _versions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD).parquet(f"{path}/versions/*")
 
 
-def current(spark: SparkSession, path: str) -> str:
-    """The folder of the current version."""
-    return _versions(spark, path).orderBy(F.desc("made_at"), "version").first()["version"]
+def current(spark: SparkSession, path: str, before: int | None = None) -> str:
+    """The folder of the current version, or of the one that was current before
+    the version with the number ``before``."""
+    versions = _versions(spark, path)
+    if before is not None:
+        versions = versions.where(F.col("number") < before)
+    return versions.orderBy(F.desc("number"), "version").first()["version"]
 
 
 def replaced(spark: SparkSession, path: str) -> list[str]:
     """Folders of the versions that a newer one has replaced, oldest first."""
-    return [r["version"] for r in _versions(spark, path).orderBy("made_at", F.desc("version")).collect()][:-1]
+    return [r["version"] for r in _versions(spark, path).orderBy("number", F.desc("version")).collect()][:-1]
 
 
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -6,9 +6,10 @@ delivery so far and the group it counted toward. When a newer delivery
 arrives the operator emits a change record that retracts the old
 contribution and adds the new one; older or repeated deliveries emit
 nothing, and a delivery with missing or negative sales contributes
-nothing. Change records go to an exactly-once parquet sink; the totals are
-their sums, so a group's state never has to hold its rows (a hot outlet
-costs no more than a small one).
+nothing. After each micro-batch its change records are added to the totals of
+the batch before and published as the totals of this batch, so readers always see
+whole statistics, and a batch that is repeated after a stop counts once. A group's
+state never has to hold its rows (a hot outlet costs no more than a small one).
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..session import ship_by_value
 from ..sources.extracts import nan_to_null
 from ..sources.schemas import TRAIN_SCHEMA
+from ..sources.versions import current, publish
 
 
 ship_by_value(sys.modules[__name__])
@@ -92,22 +94,27 @@ def sales_changes(deliveries: DataFrame, groups: Sequence[str]) -> DataFrame:
         "append", GroupStateTimeout.NoTimeout)
 
 
-def start_sales_changes(deliveries: DataFrame, groups: Sequence[str], changes_dir: str,
-                        checkpoint_dir: str) -> StreamingQuery:
-    """Start (or resume) writing change records to ``changes_dir``."""
-    return (sales_changes(deliveries, groups).writeStream.format("parquet")
-            .outputMode("append").option("path", changes_dir)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+def start_sales_totals(deliveries: DataFrame, groups: Sequence[str], table: str,
+                       checkpoint_dir: str) -> StreamingQuery:
+    """Start (or resume) keeping the totals (groups, training_rows, sum_sales) at
+    ``table``, one published version per micro-batch."""
+    def add(changes: DataFrame, batch: int) -> None:
+        spark = changes.sparkSession
+        rows = changes.withColumnsRenamed({"d_rows": "training_rows", "d_sales": "sum_sales"})
+        if batch:
+            rows = rows.unionByName(spark.read.parquet(current(spark, table, before=batch)))
+        sums = rows.groupBy(*groups).agg(F.sum("training_rows").alias("training_rows"),
+                                         F.sum("sum_sales").alias("sum_sales"))
+        publish(spark, table, lambda folder: sums.write.parquet(folder), number=batch)
 
+    return (sales_changes(deliveries, groups).writeStream.foreachBatch(add).outputMode("append")
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
-def totals(spark: SparkSession, changes_dir: str, groups: Sequence[str]) -> DataFrame:
-    """Current totals per group: rows and sales sum over committed changes.
-    Groups whose rows all moved away or were invalidated are absent."""
-    changes = spark.read.schema(_change_schema(groups)).parquet(changes_dir)
-    return (changes.groupBy(*groups)
-            .agg(F.sum("d_rows").alias("training_rows"), F.sum("d_sales").alias("sum_sales"))
-            .where(F.col("training_rows") > 0))
+
+def totals(spark: SparkSession, table: str) -> DataFrame:
+    """Current totals per group. Groups whose rows all moved away or were
+    invalidated are absent."""
+    return spark.read.parquet(current(spark, table)).where(F.col("training_rows") > 0)
 
 
 OUTLET_GROUPS = ["Outlet_Identifier"]
@@ -118,19 +125,18 @@ def with_category(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("Item_Category", F.substring("Item_Identifier", 1, 2))
 
 
-def outlet_sales_totals(spark: SparkSession, changes_dir: str) -> DataFrame:
+def outlet_sales_totals(spark: SparkSession, table: str) -> DataFrame:
     """Per outlet: training rows, sales sum and mean of the latest valid
     deliveries streamed so far."""
-    return totals(spark, changes_dir, OUTLET_GROUPS).withColumn(
+    return totals(spark, table).withColumn(
         "mean_sales", F.col("sum_sales") / F.col("training_rows"))
 
 
-def smoothed_encoding_state(spark: SparkSession, changes_dir: str, m: float = 20
-                            ) -> DataFrame:
+def smoothed_encoding_state(spark: SparkSession, table: str, m: float = 20) -> DataFrame:
     """Per (item category, outlet type): rows, sales sum and the smoothed
     encoding (sum + m * prior) / (n + m), with the prior taken over all
     groups' current totals."""
-    t = totals(spark, changes_dir, CATEGORY_TYPE_GROUPS)
+    t = totals(spark, table)
     overall = t.agg((F.sum("sum_sales") / F.sum("training_rows")).alias("p")).first()
     prior = overall["p"] if overall is not None else None
     return t.select(*CATEGORY_TYPE_GROUPS, F.col("training_rows").alias("n"), "sum_sales",

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from shelfcast.sources.schemas import SCORE_SCHEMA, TRAIN_SCHEMA
+from shelfcast.sources.versions import current, replaced
 from shelfcast.streaming import ingest, running_totals, scoring
 
 T0 = datetime(2026, 1, 5)
@@ -49,32 +50,45 @@ TRAIN_PHASE_2 = [
 
 def test_outlet_totals_survive_restart(spark, tmp_root):
     root = f"{tmp_root}/totals"
-    landing, changes, ckpt = f"{root}/landing", f"{root}/changes", f"{root}/ckpt"
+    landing, table, ckpt = f"{root}/landing", f"{root}/totals", f"{root}/ckpt"
 
     def run():
         stream = running_totals.with_category(running_totals.training_stream(spark, landing))
-        ingest.run_to_completion(running_totals.start_sales_changes(
-            stream, running_totals.OUTLET_GROUPS, changes, ckpt))
+        ingest.run_to_completion(running_totals.start_sales_totals(
+            stream, running_totals.OUTLET_GROUPS, table, ckpt))
 
     t = 1_700_000_000
     for i, rows in enumerate(TRAIN_PHASE_1):
         _land(spark, rows, TRAIN_SCHEMA, landing, f"a{i}", t + i)
     run()
     first = {r["Outlet_Identifier"]: (r["training_rows"], r["sum_sales"])
-             for r in running_totals.outlet_sales_totals(spark, changes).collect()}
+             for r in running_totals.outlet_sales_totals(spark, table).collect()}
     assert first == {"OUT1": (2, 300.0), "OUT2": (1, 50.0)}
     for i, rows in enumerate(TRAIN_PHASE_2):
         _land(spark, rows, TRAIN_SCHEMA, landing, f"b{i}", t + 10 + i)
     run()
     run()  # a restart with nothing new changes nothing
     got = {r["Outlet_Identifier"]: (r["training_rows"], r["sum_sales"], r["mean_sales"])
-           for r in running_totals.outlet_sales_totals(spark, changes).collect()}
+           for r in running_totals.outlet_sales_totals(spark, table).collect()}
     # Latest deliveries: 1 -> 150, 2 -> 200 (the 999 is older), 3 -> 30,
     # 4 negative, 5 missing, 6 -> 70 once, 7 -> 0.
     assert got == {"OUT1": (2, 350.0, 175.0), "OUT2": (2, 30.0, 15.0),
                    "OUT3": (1, 70.0, 70.0)}
 
 
+def test_statistics_are_published_after_each_micro_batch(spark, tmp_root):
+    root = f"{tmp_root}/published"
+    landing, table, ckpt = f"{root}/landing", f"{root}/totals", f"{root}/ckpt"
+    for i, rows in enumerate(TRAIN_PHASE_1 + TRAIN_PHASE_2):
+        _land(spark, rows, TRAIN_SCHEMA, landing, f"a{i}", 1_700_000_000 + i)
+    stream = running_totals.training_stream(spark, landing, max_files_per_trigger=1)
+    ingest.run_to_completion(running_totals.start_sales_totals(stream, running_totals.OUTLET_GROUPS, table, ckpt))
+    published = [{r["Outlet_Identifier"]: r["sum_sales"] for r in spark.read.parquet(version).collect()
+                  if r["training_rows"]} for version in [*replaced(spark, table), current(spark, table)]]
+    assert published == [{"OUT1": 300.0}, {"OUT1": 300.0, "OUT2": 50.0}, {"OUT1": 350.0, "OUT2": 30.0},
+                         {"OUT1": 350.0, "OUT2": 30.0, "OUT3": 70.0}]
+
+
 def test_scoring_ingest_writes_each_row_once(spark, tmp_root):
     root = f"{tmp_root}/ingest"
     landing, table, ckpt = f"{root}/landing", f"{root}/table", f"{root}/ckpt"
