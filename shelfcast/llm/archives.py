@@ -36,6 +36,7 @@ from .common import batch_rows, map_batches
 
 BLOCK_ROWS = 1000
 FILE_BYTES = 1 << 30
+PART = 16 << 20     # bytes of an archive that one task reads
 CAPTURE = "key string, page_id long, file string, offset long, length long"
 
 
@@ -243,10 +244,12 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                 [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 7, kinds)],
                 names=["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
 
-    # A part of an archive is 64 MB, so that one large file keeps many tasks busy.
-    placed = (map_batches(index.repartition("file"), captures, CAPTURE)
-              .withColumn("part", F.floor(F.col("offset") / (64 << 20)))
-              .repartition("file", "part").sortWithinPartitions("file", "offset"))
+    # A part of an archive is 16 MB, so that one large file keeps many tasks busy. The
+    # number of tasks follows the archives' bytes: the captures themselves are small.
+    found = materialize(map_batches(index.repartition("file"), captures, CAPTURE), "captures")
+    parts = -(-(found.agg(F.sum("length")).first()[0] or 1) // PART)
+    placed = (found.withColumn("part", F.floor(F.col("offset") / PART))
+              .repartition(parts, "file", "part").sortWithinPartitions("file", "offset"))
     return map_batches(placed.select("file", "offset", "length"), records,
                        "page_id long, url string, payload_bytes long, payload_digest string, "
                        "record_type string, refers_to long, payload binary")

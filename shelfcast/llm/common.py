@@ -45,6 +45,14 @@ def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
+def aside(df: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], list]]:
+    """``df`` with all columns but the ``used`` ones renamed to numbers, so that
+    none has the name of a column that a step adds, and what selects the columns of
+    ``df`` from the step's result."""
+    names = {c: f"column_{i}" for i, c in enumerate(df.columns) if c not in used}
+    return df.withColumnsRenamed(names), lambda out: [out[names.get(c, c)].alias(c) for c in df.columns]
+
+
 def batch_rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
     """The rows of an Arrow batch as Python tuples, a thousand at a time so
     that only a part of a batch of long texts is held twice."""

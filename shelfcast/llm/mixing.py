@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.lookup import attach
+from .common import aside
 
 # A mean above this is drawn as a sum of independent draws with smaller
 # means, whose distribution tables stay short and exact in doubles.
@@ -79,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     empty document, and equal rows get equal numbers of copies. An empty table
     gives an empty mix.
     """
-    docs = docs.drop("copy_no", "mix_key")
+    docs, own = aside(docs.drop("copy_no", "mix_key"), key, source, text)
     rates = repetition_rates(docs, weights, exponent, epochs, source, text)
     draws = F.greatest(F.lit(1), F.ceil(F.col("rate") / MAX_MEAN)).cast("int")
     rates = rates.select(source, draws.alias("_draws"),
@@ -92,5 +93,5 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
              .withColumn("_copies", copies).where("_copies > 0")
              .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
              .withColumn("mix_key", F.xxhash64(*identity, F.lit("order"), F.col("copy_no"))))
-    return (mixed.select(*docs.columns, "copy_no", "mix_key")
+    return (mixed.select(*own(mixed), "copy_no", "mix_key")
             .repartition("mix_key").sortWithinPartitions("mix_key"))

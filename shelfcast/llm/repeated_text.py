@@ -193,8 +193,9 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = GROUP_R
             names=["k1", "k2", "start", "end"])
 
     span = "k1 long, k2 long, start long, end long"
-    # Spark samples the splitters; equal leading bytes stay in one bucket.
-    few = suffixes.where(F.col("kinds") <= group_rows).repartitionByRange("lead").sortWithinPartitions("gram")
+    # Spark samples the splitters. Equal grams have equal leading bytes, so a group
+    # stays in one bucket even where many groups begin alike.
+    few = suffixes.where(F.col("kinds") <= group_rows).repartitionByRange("lead", "gram").sortWithinPartitions("gram")
     local = map_batches(few, compare, span)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
