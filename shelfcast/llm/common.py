@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import wraps
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +38,7 @@ def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
         context.addPyFile(archive)
         _shipped.add(context.applicationId)
 
+    @wraps(function)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
         # Workers are used again: what this task has freed goes back to the machine.
