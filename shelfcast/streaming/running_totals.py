@@ -1,12 +1,13 @@
 """Running sales totals per group from a stream of training deliveries in
 which later deliveries correct earlier ones.
 
-State is kept per row_id (``applyInPandasWithState``): the row's latest
-delivery so far and the group it counted toward. When a newer delivery
-arrives the operator emits a change record that retracts the old
-contribution and adds the new one; older or repeated deliveries emit
-nothing, and a delivery with missing or negative sales contributes
-nothing. After each micro-batch its change records are added to the totals of
+State is kept per row_id: the row's latest delivery so far and the group it
+counted toward. When a newer delivery arrives, change records retract the old
+contribution and add the new one; older or repeated deliveries emit nothing, and a
+delivery with missing or negative sales contributes nothing. The row_ids are dealt
+over a fixed number of buckets by hash, and the rows of a bucket are stored and
+updated together (``applyInPandasWithState``), as a call per row would take most of
+the time. After each micro-batch its change records are added to the totals of
 the batch before and published as the totals of this batch, so readers always see
 whole statistics, and a batch that is repeated after a stop counts once. A group's
 state never has to hold its rows (a hot outlet costs no more than a small one).
@@ -17,7 +18,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,9 +32,13 @@ from ..sources.extracts import nan_to_null
 from ..sources.schemas import TRAIN_SCHEMA
 from ..sources.versions import current, publish
 
-
 ship_by_value(sys.modules[__name__])
 
+# A stream's checkpoint holds its buckets, so their number stays as it is. With 100
+# million rows a bucket has about 50,000, one or two MB.
+BUCKETS = 2048
+NO_ID = -1 << 63      # rows without a row_id count as one row
+
 
 def _change_schema(groups: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(g, T.StringType()) for g in groups]
@@ -39,37 +46,40 @@ def _change_schema(groups: Sequence[str]) -> T.StructType:
                            T.StructField("d_sales", T.DoubleType())])
 
 
-def _state_schema(groups: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField("loaded_us", T.LongType()),
-                         T.StructField("counted", T.BooleanType()),
-                         T.StructField("sales", T.DoubleType())]
-                        + [T.StructField(g, T.StringType()) for g in groups])
+def _pack(rows: pd.DataFrame) -> bytes:
+    sink = pa.BufferOutputStream()
+    table = pa.Table.from_pandas(rows, preserve_index=False)
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
-def _changes_for_row(groups: Sequence[str]):
-    """The per-row_id state function (pandas batches in, change records out)."""
+def _changes_for_bucket(groups: Sequence[str]):
+    """The state function of a bucket of row_ids (pandas batches in, change
+    records out)."""
     groups = list(groups)
+    kept = ["row_id", "loaded_us", "sales", *groups]
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        latest = pdf.loc[pdf["loaded_us"].idxmax()]
-        old = state.get if state.exists else None
-        if old is not None and latest["loaded_us"] <= old[0]:
+        rows = pd.concat(list(batches), ignore_index=True)[kept]
+        known = 0
+        if state.exists:
+            old = pa.ipc.open_stream(bytes(state.get[0])).read_pandas()
+            known = len(old)
+            rows = pd.concat([old, rows], ignore_index=True)
+        # Of deliveries with the same time the first stays, so a repeat changes nothing.
+        order = np.lexsort((-rows["loaded_us"].to_numpy(), rows["row_id"].to_numpy()))
+        ids = rows["row_id"].to_numpy()[order]
+        latest = np.zeros(len(rows), bool)
+        latest[order[np.concatenate(([True], ids[1:] != ids[:-1]))]] = True
+        before = np.arange(len(rows)) < known
+        if (latest == before).all():
             return
-        sales = latest["Item_Outlet_Sales"]
-        counted = bool(pd.notna(sales) and sales >= 0)
-        out = []
-        if old is not None and old[1]:
-            out.append({**{g: old[3 + i] for i, g in enumerate(groups)},
-                        "d_rows": -1, "d_sales": -float(old[2])})
-        if counted:
-            out.append({**{g: latest[g] for g in groups}, "d_rows": 1,
-                        "d_sales": float(sales)})
-        state.update((int(latest["loaded_us"]), counted,
-                      float(sales) if counted else None,
-                      *[None if pd.isna(latest[g]) else str(latest[g]) for g in groups]))
-        if out:
-            yield pd.DataFrame(out, columns=[*groups, "d_rows", "d_sales"])
+        state.update((_pack(rows[latest]),))
+        changed = rows[(latest != before) & rows["sales"].notna().to_numpy()]
+        if len(changed):
+            sign = np.where(changed.index < known, -1, 1)
+            yield changed[groups].assign(d_rows=sign, d_sales=sign * changed["sales"])
 
     return update
 
@@ -86,12 +96,13 @@ def training_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
 def sales_changes(deliveries: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Change records (group, d_rows, d_sales) from a stream of deliveries
     that carries the group columns."""
+    sales = F.col("Item_Outlet_Sales")
     slim = deliveries.select(
-        "row_id", F.unix_micros("loaded_at").alias("loaded_us"), "Item_Outlet_Sales",
-        *[F.col(g).cast("string").alias(g) for g in groups])
-    return slim.groupBy("row_id").applyInPandasWithState(
-        _changes_for_row(groups), _change_schema(groups), _state_schema(groups),
-        "append", GroupStateTimeout.NoTimeout)
+        F.pmod(F.xxhash64("row_id"), F.lit(BUCKETS)).alias("bucket"),
+        F.coalesce("row_id", F.lit(NO_ID)).alias("row_id"), F.unix_micros("loaded_at").alias("loaded_us"),
+        F.when(sales >= 0, sales).alias("sales"), *[F.col(g).cast("string").alias(g) for g in groups])
+    return slim.groupBy("bucket").applyInPandasWithState(
+        _changes_for_bucket(groups), _change_schema(groups), "latest binary", "append", GroupStateTimeout.NoTimeout)
 
 
 def start_sales_totals(deliveries: DataFrame, groups: Sequence[str], table: str,

@@ -127,3 +127,37 @@ def test_scoring_forecast_stream_matches_batch(spark, tmp_root):
     assert got[10] == pytest.approx((100.0 + 20 * prior) / 21)
     assert got[11] == pytest.approx(prior)
     assert len(got) == 2
+
+
+def test_rows_of_a_bucket_are_updated_together(spark, tmp_root, monkeypatch):
+    # Far fewer calls of the state function than rows, and the same totals.
+    monkeypatch.setattr(running_totals, "BUCKETS", 3)
+    calls = spark.sparkContext.accumulator(0)
+    make = running_totals._changes_for_bucket
+
+    def counted(groups):
+        update = make(groups)
+
+        def call(key, batches, state):
+            calls.add(1)
+            yield from update(key, batches, state)
+        return call
+
+    monkeypatch.setattr(running_totals, "_changes_for_bucket", counted)
+    root = f"{tmp_root}/buckets"
+    landing, table, ckpt = f"{root}/landing", f"{root}/totals", f"{root}/ckpt"
+
+    def run():
+        stream = running_totals.training_stream(spark, landing)
+        ingest.run_to_completion(running_totals.start_sales_totals(stream, running_totals.OUTLET_GROUPS, table, ckpt))
+
+    _land(spark, [_train_row(i, f"OUT{i % 2}", 10.0, 1) for i in range(300)], TRAIN_SCHEMA, landing, "a", 1_700_000_000)
+    run()
+    # Of the rows with even ids every second moves to the other outlet; odd ones come again, late.
+    _land(spark, [_train_row(i, "OUT1", 5.0, 2) for i in range(0, 300, 4)]
+          + [_train_row(i, "OUT0", 99.0, 0) for i in range(1, 300, 2)], TRAIN_SCHEMA, landing, "b", 1_700_000_010)
+    run()
+    got = {r["Outlet_Identifier"]: (r["training_rows"], r["sum_sales"])
+           for r in running_totals.outlet_sales_totals(spark, table).collect()}
+    assert got == {"OUT0": (75, 750.0), "OUT1": (225, 1875.0)}
+    assert 0 < calls.value <= 6
