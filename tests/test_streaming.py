@@ -161,3 +161,25 @@ def test_rows_of_a_bucket_are_updated_together(spark, tmp_root, monkeypatch):
            for r in running_totals.outlet_sales_totals(spark, table).collect()}
     assert got == {"OUT0": (75, 750.0), "OUT1": (225, 1875.0)}
     assert 0 < calls.value <= 6
+
+
+def test_smoothed_encodings_follow_corrections(spark, tmp_root):
+    root = f"{tmp_root}/encodings"
+    landing, table, ckpt = f"{root}/landing", f"{root}/totals", f"{root}/ckpt"
+
+    def run():
+        stream = running_totals.with_category(running_totals.training_stream(spark, landing))
+        ingest.run_to_completion(running_totals.start_sales_totals(
+            stream, running_totals.CATEGORY_TYPE_GROUPS, table, ckpt))
+
+    _land(spark, [_train_row(i, "OUT1", 10.0, 1) for i in range(40)], TRAIN_SCHEMA, landing, "a", 1_700_000_000)
+    run()
+    # A row changes its category, one loses its sales.
+    _land(spark, [_train_row(0, "OUT1", 49.0, 2, item="NCB02"), _train_row(1, "OUT1", None, 2)], TRAIN_SCHEMA,
+          landing, "b", 1_700_000_010)
+    run()
+    got = {r["Item_Category"]: (r["n"], r["sum_sales"], r["smoothed"])
+           for r in running_totals.smoothed_encoding_state(spark, table).collect()}
+    prior = (380 + 49) / 39
+    assert got == {"FD": (38, 380.0, pytest.approx((380 + 20 * prior) / 58)),
+                   "NC": (1, 49.0, pytest.approx((49 + 20 * prior) / 21))}
