@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from shelfcast.ensemble.stacking import simplex_least_squares
+from shelfcast.models import crossfit
 from shelfcast.models.boosting import BINNED, Booster, best_round, boost, grow_forest
 from shelfcast.models.crossfit import Model, cross_fit, plain
 from shelfcast.models.network import NeuralRegressor
@@ -175,3 +176,16 @@ def test_network_shards_average(spark):
                             partitions=3).fit(data)
     pred = model.transform(data).toPandas()
     assert _rmse(pred) < 0.6 * pred["label"].std()
+
+
+def test_features_are_written_once_for_all_seeds(spark, monkeypatch):
+    written = []
+    keep = crossfit.materialize
+    monkeypatch.setattr(crossfit, "materialize", lambda df, *name: written.append(df.columns) or keep(df, *name))
+    data = _table(spark, n=300, scoring=20)
+    fits = cross_fit(data, LINEAR, [42, 123, 999], k=3)
+    assert len(written) == 1 and len(fits.predictions) == 9
+    # The folds are those that the rows get on their own.
+    for seed in (42, 999):
+        alone = {r["row_id"]: r["fold"] for r in crossfit.with_folds(data, 3, seed).collect()}
+        assert {r["row_id"]: r[f"fold_{seed}"] for r in crossfit.with_seed_folds(data, 3, [42, 999]).collect()} == alone
