@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +55,9 @@ def fit_forecast(train: DataFrame, path: str, models: Callable[[DataFrame], list
     rows = train.withColumns({"is_train": F.lit(True), "Item_Category": prefix(R.ITEM, 2)})
     state, repaired = learn_features(rows, f"{path}/features")
     features = materialize(state.features(repaired))
-    inputs = {scaled: learn_inputs(features, FEATURES, scaled) for scaled in (False, True)}
-    data = {scaled: materialize(i.vectors(features)) for scaled, i in inputs.items()}
+    learnt = learn_inputs(features, FEATURES, scale=True)
+    inputs = {False: replace(learnt, scale={}), True: learnt}
+    data = {scaled: i.vectors(features) for scaled, i in inputs.items()}
     fits = {m.name: cross_fit(data[m.name == NETWORK], m, seeds, folds, FitStore(spark, f"{path}/fits"))
             for m in models(data[False])}
     ensemble = Ensemble.fit(materialize(stacked(fits)), list(fits))
