@@ -34,9 +34,12 @@ from ..sources.versions import current, publish
 
 ship_by_value(sys.modules[__name__])
 
-# A stream's checkpoint holds its buckets, so their number stays as it is. With 100
-# million rows a bucket has about 50,000, one or two MB.
-BUCKETS = 2048
+# A call of the state function takes some 25 ms whatever its rows, so buckets are few
+# and large: with 100 million rows one has about 400,000, around ten MB. A stream's
+# checkpoint holds its buckets. Their number was 2048 when the key was a long: as an
+# int, Spark refuses such a checkpoint instead of counting its rows twice.
+BUCKETS = 256
+STATE_TASKS = 32
 NO_ID = -1 << 63      # rows without a row_id count as one row
 
 
@@ -79,7 +82,9 @@ def _changes_for_bucket(groups: Sequence[str]):
         changed = rows[(latest != before) & rows["sales"].notna().to_numpy()]
         if len(changed):
             sign = np.where(changed.index < known, -1, 1)
-            yield changed[groups].assign(d_rows=sign, d_sales=sign * changed["sales"])
+            changes = changed[groups].assign(d_rows=sign, d_sales=sign * changed["sales"])
+            # Handing rows back takes longer than all else: one per group is enough.
+            yield changes.groupby(groups, dropna=False, sort=False, as_index=False).sum()
 
     return update
 
@@ -94,21 +99,25 @@ def training_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
 
 
 def sales_changes(deliveries: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Change records (group, d_rows, d_sales) from a stream of deliveries
-    that carries the group columns."""
+    """Changes (group, d_rows, d_sales), summed per bucket of row_ids, from a stream
+    of deliveries that carries the group columns."""
     sales = F.col("Item_Outlet_Sales")
     slim = deliveries.select(
-        F.pmod(F.xxhash64("row_id"), F.lit(BUCKETS)).alias("bucket"),
+        F.pmod(F.xxhash64("row_id"), F.lit(BUCKETS)).cast("int").alias("bucket"),
         F.coalesce("row_id", F.lit(NO_ID)).alias("row_id"), F.unix_micros("loaded_at").alias("loaded_us"),
         F.when(sales >= 0, sales).alias("sales"), *[F.col(g).cast("string").alias(g) for g in groups])
     return slim.groupBy("bucket").applyInPandasWithState(
         _changes_for_bucket(groups), _change_schema(groups), "latest binary", "append", GroupStateTimeout.NoTimeout)
 
 
-def start_sales_totals(deliveries: DataFrame, groups: Sequence[str], table: str,
-                       checkpoint_dir: str) -> StreamingQuery:
+def start_sales_totals(deliveries: DataFrame, groups: Sequence[str], table: str, checkpoint_dir: str,
+                       tasks: int = STATE_TASKS) -> StreamingQuery:
     """Start (or resume) keeping the totals (groups, training_rows, sum_sales) at
-    ``table``, one published version per micro-batch."""
+    ``table``, one published version per micro-batch.
+
+    The state is dealt over ``tasks`` tasks, or ``spark.sql.shuffle.partitions`` if
+    that is less: each starts Python and commits its part in every micro-batch. A
+    resumed stream keeps the number it began with."""
     def add(changes: DataFrame, batch: int) -> None:
         spark = changes.sparkSession
         rows = changes.withColumnsRenamed({"d_rows": "training_rows", "d_sales": "sum_sales"})
@@ -118,8 +127,16 @@ def start_sales_totals(deliveries: DataFrame, groups: Sequence[str], table: str,
                                          F.sum("sum_sales").alias("sum_sales"))
         publish(spark, table, lambda folder: sums.write.parquet(folder), number=batch)
 
-    return (sales_changes(deliveries, groups).writeStream.foreachBatch(add).outputMode("append")
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    writer = (sales_changes(deliveries, groups).writeStream.foreachBatch(add).outputMode("append")
+              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True))
+    # A stream takes the session's settings as they are when it starts.
+    conf, setting = deliveries.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(setting)
+    conf.set(setting, min(int(before), tasks))
+    try:
+        return writer.start()
+    finally:
+        conf.set(setting, before)
 
 
 def totals(spark: SparkSession, table: str) -> DataFrame:

@@ -163,6 +163,30 @@ def test_rows_of_a_bucket_are_updated_together(spark, tmp_root, monkeypatch):
     assert 0 < calls.value <= 6
 
 
+def test_calls_of_the_state_function_stay_few(spark, tmp_root, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+    make = running_totals._changes_for_bucket
+
+    def counted(groups):
+        update = make(groups)
+
+        def call(key, batches, state):
+            calls.add(1)
+            yield from update(key, batches, state)
+        return call
+
+    monkeypatch.setattr(running_totals, "_changes_for_bucket", counted)
+    root = f"{tmp_root}/few_calls"
+    _land(spark, [_train_row(i, f"OUT{i % 2}", 10.0, 1) for i in range(3000)], TRAIN_SCHEMA, f"{root}/landing", "a",
+          1_700_000_000)
+    stream = running_totals.with_category(running_totals.training_stream(spark, f"{root}/landing"))
+    ingest.run_to_completion(running_totals.start_sales_totals(
+        stream, running_totals.CATEGORY_TYPE_GROUPS, f"{root}/totals", f"{root}/ckpt"))
+    assert [(r["n"], r["sum_sales"]) for r in running_totals.smoothed_encoding_state(spark, f"{root}/totals").collect()
+            ] == [(3000, 30000.0)]
+    assert 0 < calls.value <= 300
+
+
 def test_smoothed_encodings_follow_corrections(spark, tmp_root):
     root = f"{tmp_root}/encodings"
     landing, table, ckpt = f"{root}/landing", f"{root}/totals", f"{root}/ckpt"
