@@ -284,3 +284,17 @@ def test_token_ids_are_the_tokenizers_own():
         text = "".join(r.choices(parts, k=r.randint(0, 9)))
         want = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encode(text), "<u4").tolist() == want, text
+
+
+def test_near_copies_of_a_poor_first_document_are_not_compared_in_pairs(spark, monkeypatch):
+    # Made up for the test: 150 copies with one word changed each, and a shorter document with the smallest id
+    # that meets them all and is like none.
+    words = [f"w{i}" for i in range(204)]
+    docs = [(0, " ".join(words[:144]))]
+    docs += [(i, " ".join(words[:i] + [f"own{i}"] + words[i + 1:])) for i in range(1, 151)]
+    seen = []
+    components = shingle_join.connected_components
+    monkeypatch.setattr(shingle_join, "connected_components", lambda e: seen.append(e.count()) or components(e))
+    got = shingle_join.similar_documents(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {(r["doc_id"], r["component_id"]) for r in got.collect()} == {(0, 0)} | {(i, 1) for i in range(1, 151)}
+    assert max(seen) < 10 * len(docs)
