@@ -298,3 +298,22 @@ def test_near_copies_of_a_poor_first_document_are_not_compared_in_pairs(spark, m
     got = shingle_join.similar_documents(spark.createDataFrame(docs, "doc_id long, text string"))
     assert {(r["doc_id"], r["component_id"]) for r in got.collect()} == {(0, 0)} | {(i, 1) for i in range(1, 151)}
     assert max(seen) < 10 * len(docs)
+
+
+def test_groups_of_the_same_documents_are_compared_once(spark):
+    signed = [(word, doc) for word in range(100) for doc in (3, 1, 2)] + [(200, 1), (200, 4), (300, 5)]
+    got = shingle_join.shared_words(spark.createDataFrame(signed, "sign long, id long")).collect()
+    assert sorted((r["id"], r["low"], r["words"]) for r in got) == [(1, 1, 1), (1, 1, 100), (2, 1, 100), (3, 1, 100), (4, 1, 1)]
+    assert len({r["sign"] for r in got}) == 2
+
+
+def test_pairs_are_named_once_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(shingle_join, "PAIRS_HELD", 64)
+    told, r = shingle_join.PairFilter(), np.random.default_rng(3)
+    some = np.array([[5, 2], [9, 1], [5, 2]])
+    assert told.new(some).tolist() == [[9, 1], [5, 2]] and not len(told.new(some[:1]))
+    pairs = np.stack([r.integers(100, 200, 5000), r.integers(0, 100, 5000)], 1)
+    named = [told.new(part) for part in np.split(pairs, 50)]
+    # Forgotten pairs are named again, and none is lost.
+    assert {*map(tuple, np.concatenate(named).tolist())} == {*map(tuple, pairs.tolist())}
+    assert told.held.nbytes == 64 * 16
