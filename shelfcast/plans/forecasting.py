@@ -28,7 +28,7 @@ from ..sources.schemas import MODELS
 from . import retail as R
 from .ensemble import Ensemble
 from .matrix import FEATURES, FeatureState, learn_features
-from .modeling import NETWORK, RIDGE, base_model, stacked
+from .modeling import NETWORK, RIDGE, base_model, stacked, with_matrix_folds
 
 MODELS_AT_ONCE = 25   # fold models applied to the rows in one pass
 
@@ -54,11 +54,13 @@ def fit_forecast(train: DataFrame, path: str, models: Callable[[DataFrame], list
     spark = train.sparkSession
     rows = train.withColumns({"is_train": F.lit(True), "Item_Category": prefix(R.ITEM, 2)})
     state, repaired = learn_features(rows, f"{path}/features")
-    features = materialize(state.features(repaired))
+    features = with_matrix_folds(materialize(state.features(repaired)), folds)
     learnt = learn_inputs(features, FEATURES, scale=True)
     inputs = {False: replace(learnt, scale={}), True: learnt}
     data = {scaled: i.vectors(features) for scaled, i in inputs.items()}
-    fits = {m.name: cross_fit(data[m.name == NETWORK], m, seeds, folds, FitStore(spark, f"{path}/fits"))
+    # Vectors are written once, which takes less time than making them for each fold.
+    fits = {m.name: cross_fit(data[m.name == NETWORK], replace(m, one_pass=False), seeds, folds,
+                              FitStore(spark, f"{path}/fits"))
             for m in models(data[False])}
     ensemble = Ensemble.fit(materialize(stacked(fits)), list(fits))
     saved = {"ensemble": asdict(ensemble), "inputs": {str(k): asdict(i) for k, i in inputs.items()},

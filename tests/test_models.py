@@ -189,3 +189,16 @@ def test_features_are_written_once_for_all_seeds(spark, monkeypatch):
     for seed in (42, 999):
         alone = {r["row_id"]: r["fold"] for r in crossfit.with_folds(data, 3, seed).collect()}
         assert {r["row_id"]: r[f"fold_{seed}"] for r in crossfit.with_seed_folds(data, 3, [42, 999]).collect()} == alone
+
+
+def test_folds_that_the_rows_have_are_not_assigned_again(spark, monkeypatch):
+    data = _table(spark, n=300, scoring=20)
+    want = cross_fit(data, LINEAR, [42], k=3).by_row().toPandas().set_index("row_id").sort_index()
+    folded = crossfit.with_seed_folds(data, 3, [42]).localCheckpoint()
+    monkeypatch.setattr(crossfit, "with_seed_folds", None)
+    written = []
+    monkeypatch.setattr(crossfit, "materialize", lambda df: written.append(df) or df)
+    for model in (LINEAR, replace(LINEAR, one_pass=True)):
+        got = cross_fit(folded, model, [42], k=3).by_row().toPandas().set_index("row_id").sort_index()
+        np.testing.assert_allclose(got["prediction"], want["prediction"])
+    assert len(written) == 1
